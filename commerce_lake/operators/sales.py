@@ -281,3 +281,44 @@ filled AS (SELECT c.day, coalesce(d.revenue, CAST(0 AS DECIMAL(22,2))) AS revenu
 SELECT day, revenue, CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
   AS DECIMAL(32,2)) AS revenue_7d
 FROM filled"""
+
+
+def seller_scorecard(sold: DataFrame, reviews: DataFrame, extract: DataFrame) -> DataFrame:
+    """Per seller: revenue, orders, average review score and late delivery rate.
+
+    Reviews are reduced to one row per order before they meet the seller's
+    distinct orders, and the late rate is an aggregate of the extract per
+    seller, so every join is between keyed aggregates.
+    """
+    base = seller_sales(sold).select("seller_id", "n_orders", "revenue")
+    per_order = (reviews.where(F.col("score").isNotNull()).groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_s")))
+    seller_orders = sold.select("seller_id", "order_id").distinct()
+    scores = (seller_orders.join(per_order, "order_id", "inner").groupBy("seller_id")
+              .agg(F.sum("_n").alias("n_reviews"), F.sum("_s").alias("_score_sum")))
+    late = (extract.groupBy("seller_id")
+            .agg(F.count_if(F.col("delivery_status") == "late").alias("_late"),
+                 F.count_if(F.col("delivery_status").isin("on_time", "late")).alias("_done")))
+    return (base.join(scores, "seller_id", "left").join(late, "seller_id", "left")
+            .select("seller_id", "n_orders", "revenue",
+                    F.coalesce(F.col("n_reviews"), F.lit(0)).cast("bigint").alias("n_reviews"),
+                    (F.col("_score_sum") / F.col("n_reviews")).cast("double").alias("avg_score"),
+                    F.try_divide(F.col("_late").cast("double"), F.nullif(F.col("_done"), F.lit(0)))
+                    .alias("late_rate")))
+
+
+def _scorecard_sql() -> str:
+    from commerce_lake.operators.delivery import DELIVERY_EXTRACT_SQL
+    from commerce_lake.operators.treatment import CLEAN_REVIEWS_SQL
+    return f"""WITH ss AS ({SELLER_SALES_SQL}),
+so AS (SELECT DISTINCT seller_id, order_id FROM ({SOLD_LINES_SQL}) s),
+rv AS (SELECT so.seller_id, count(*) AS n_reviews, avg(r.score) AS avg_score
+       FROM so JOIN ({CLEAN_REVIEWS_SQL}) r ON so.order_id = r.order_id WHERE r.score IS NOT NULL GROUP BY 1),
+lt AS (SELECT seller_id, CAST(count(*) FILTER (WHERE delivery_status = 'late') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE delivery_status IN ('on_time', 'late')), 0) AS late_rate
+       FROM ({DELIVERY_EXTRACT_SQL}) e GROUP BY seller_id)
+SELECT ss.seller_id, ss.n_orders, ss.revenue, coalesce(rv.n_reviews, 0) AS n_reviews, rv.avg_score, lt.late_rate
+FROM ss LEFT JOIN rv ON ss.seller_id = rv.seller_id LEFT JOIN lt ON ss.seller_id = lt.seller_id"""
+
+
+SELLER_SCORECARD_SQL = _scorecard_sql()

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.operators import delivery, sales, treatment
+from commerce_lake.operators import (approx, baskets, buyers, delivery, orders, payments, reviews, sales,
+                                     treatment)
+from commerce_lake.sources import payments as landing_payments
 from commerce_lake.plans.inputs import Inputs
 from commerce_lake.session import job_folder
 from commerce_lake.sources.lake import Lake, write_delivery
@@ -158,3 +160,151 @@ def top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sales.rolling_7day_revenue(Inputs(spark, root).sold)
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return sales.seller_scorecard(i.sold, i.reviews, i.extract)
+
+
+# Order lifecycle.
+
+def approval_latency(spark: SparkSession, root: str) -> DataFrame:
+    return orders.approval_latency(Inputs(spark, root).orders)
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_status_funnel(Inputs(spark, root).orders)
+
+
+def weekday_hour_orders(spark: SparkSession, root: str) -> DataFrame:
+    return orders.weekday_hour_orders(Inputs(spark, root).orders)
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return orders.status_transitions(Inputs(spark, root).raw("shop_orders"))
+
+
+# The half-open range that the range job reports on.
+SLICE_START, SLICE_END = "2022-01-01 00:00:00", "2022-07-01 00:00:00"
+
+
+def time_slice_orders(spark: SparkSession, root: str) -> DataFrame:
+    return orders.time_slice_orders(Inputs(spark, root).orders, SLICE_START, SLICE_END)
+
+
+# Reviews.
+
+def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_text_stats(Inputs(spark, root).reviews)
+
+
+def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_word_counts(Inputs(spark, root).reviews)
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_response_time(Inputs(spark, root).reviews)
+
+
+def shared_review_ids(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.shared_review_ids(Inputs(spark, root).reviews)
+
+
+def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reviews.review_score_by_delay(i.reviews, i.orders)
+
+
+# Buyers.
+
+def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.repeat_buyers(Inputs(spark, root).sold)
+
+
+def buyer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_rfm(Inputs(spark, root).sold)
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_cohort_retention(Inputs(spark, root).sold)
+
+
+# Payment conversion and payment reports.
+
+def land_payment_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed payments written to the staged zone, with the quarantine beside them."""
+    raw = Inputs(spark, root).raw("payment_records")
+    _publish(spark, landing_payments.quarantine_bad_records(raw), "quarantine", "payments")
+    return _publish(spark, landing_payments.land_payment_records(raw), "staged", "payments")
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    raw = Inputs(spark, root).raw("payment_records")
+    return _publish(spark, landing_payments.quarantine_bad_records(raw), "quarantine", "payments")
+
+
+def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    return landing_payments.landing_file_audit(Inputs(spark, root).raw("payment_records"))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.payment_mix_by_month(i.payments, i.orders)
+
+
+def installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    return payments.installment_profile(Inputs(spark, root).payments)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.payment_reconciliation(i.orders, i.lines, i.payments)
+
+
+def orders_without_payment(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.orders_without_payment(i.orders, i.payments)
+
+
+def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.orphan_lines(i.lines, i.raw("shop_orders"))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.integrity_report(i.orders, i.lines, i.reviews, i.payments, i.raw("buyers"),
+                                     i.raw("products"), i.raw("merchants"))
+
+
+# Approximate reports.
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(Inputs(spark, root).sold)
+
+
+def approx_delivery_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_delivery_quantiles_by_state(Inputs(spark, root).extract)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_category(Inputs(spark, root).sold)
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter sellers; the line total is one scalar aggregate."""
+    sold = Inputs(spark, root).sold
+    total = sold.count()
+    return approx.approx_top_sellers(sold, total)
+
+
+# Baskets.
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.product_pairs(Inputs(spark, root).sold)
+
+
+def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
+    b = baskets.category_baskets(Inputs(spark, root).sold).checkpoint(eager=True)
+    return baskets.frequent_category_sets(b, b.count())
