@@ -19,11 +19,16 @@ from commerce_lake.sources.tables import read_table
 class Inputs:
     """Raw and derived datasets of one lake root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def raw(self, name: str) -> DataFrame:
+        """A raw dataset; `overrides` can stand in for any of them (for example one landing batch)."""
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.root, name)
 
     @cached_property

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_lake.operators import (approx, baskets, buyers, delivery, orders, payments, reviews, sales,
                                      treatment)
 from commerce_lake.sources import payments as landing_payments
+from commerce_lake.plans import publish
 from commerce_lake.plans.inputs import Inputs
+from commerce_lake.sources.catalog import query_delivered, register_table
 from commerce_lake.session import job_folder
 from commerce_lake.sources.lake import Lake, write_delivery
 
@@ -308,3 +310,100 @@ def product_pairs(spark: SparkSession, root: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
     b = baskets.category_baskets(Inputs(spark, root).sold).checkpoint(eager=True)
     return baskets.frequent_category_sets(b, b.count())
+
+
+# Publishing and the catalog.
+
+ITEMS_TABLE = "order_items_by_month"
+SELLERS_TABLE = "seller_sales"
+EXTRACT_TABLE = "delivery_extract"
+
+
+def _publish_items(spark: SparkSession, root: str) -> DataFrame:
+    path = stage_lake(spark).path("delivery", ITEMS_TABLE)
+    return publish.publish_table(spark, Inputs(spark, root).wide, path, ITEMS_TABLE)
+
+
+def publish_items_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the wide table by month, register it, and count rows per month through the catalog."""
+    return publish.rows_per_partition(_publish_items(spark, root))
+
+
+def register_delivery_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish, then register again and report the discovered columns and partition flag."""
+    _publish_items(spark, root)
+    return register_table(spark, ITEMS_TABLE, stage_lake(spark).path("delivery", ITEMS_TABLE))
+
+
+# Analyst SQL over the registered delivery tables: sellers, revenue and delivery
+# punctuality per seller state, for sellers with at least :min_lines sold lines.
+ANALYST_SQL = """
+WITH sellers AS (
+  SELECT seller_state, count(*) AS n_sellers, sum(n_lines) AS n_lines, sum(revenue) AS revenue
+  FROM seller_sales WHERE n_lines >= :min_lines GROUP BY seller_state),
+punctuality AS (
+  SELECT seller_state, count_if(delivery_status = 'late') AS n_late,
+         count_if(delivery_status IN ('on_time', 'late')) AS n_delivered
+  FROM delivery_extract GROUP BY seller_state),
+months AS (
+  SELECT seller_state, count(DISTINCT order_month) AS n_months
+  FROM order_items_by_month WHERE order_status NOT IN ('canceled', 'unavailable')
+  GROUP BY seller_state)
+SELECT s.seller_state, s.n_sellers, s.n_lines, s.revenue, m.n_months, p.n_late, p.n_delivered,
+       try_divide(CAST(p.n_late AS DOUBLE), p.n_delivered) AS late_rate
+FROM sellers s
+LEFT JOIN punctuality p ON s.seller_state <=> p.seller_state
+LEFT JOIN months m ON s.seller_state <=> m.seller_state
+"""
+
+
+def sql_over_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Publish and register the delivery tables, then run analyst SQL with bound parameters."""
+    i = Inputs(spark, root)
+    lake = stage_lake(spark)
+    _publish_items(spark, root)
+    publish.publish_table(spark, sales.seller_sales(i.sold), lake.path("delivery", SELLERS_TABLE),
+                          SELLERS_TABLE, partition_by=())
+    publish.publish_table(spark, i.extract, lake.path("delivery", EXTRACT_TABLE), EXTRACT_TABLE,
+                          partition_by=("order_month",))
+    return query_delivered(spark, ANALYST_SQL, {"min_lines": 1})
+
+
+def _reference_sql():
+    from commerce_lake.operators.delivery import DELIVERY_EXTRACT_SQL
+    from commerce_lake.operators.joins import JOIN_ORDER_ITEMS_SQL
+    from commerce_lake.operators.sales import SELLER_SALES_SQL
+    per_month = f"""SELECT order_month, count(*) AS n_lines FROM ({JOIN_ORDER_ITEMS_SQL}) w GROUP BY order_month"""
+    analyst = f"""WITH seller_sales AS ({SELLER_SALES_SQL}),
+delivery_extract AS ({DELIVERY_EXTRACT_SQL}),
+order_items_by_month AS ({JOIN_ORDER_ITEMS_SQL}),
+sellers AS (
+  SELECT seller_state, count(*) AS n_sellers, sum(n_lines) AS n_lines, sum(revenue) AS revenue
+  FROM seller_sales WHERE n_lines >= 1 GROUP BY seller_state),
+punctuality AS (
+  SELECT seller_state, count_if(delivery_status = 'late') AS n_late,
+         count_if(delivery_status IN ('on_time', 'late')) AS n_delivered
+  FROM delivery_extract GROUP BY seller_state),
+months AS (
+  SELECT seller_state, count(DISTINCT order_month) AS n_months
+  FROM order_items_by_month WHERE order_status NOT IN ('canceled', 'unavailable') GROUP BY seller_state)
+SELECT s.seller_state, s.n_sellers, s.n_lines, s.revenue, m.n_months, p.n_late, p.n_delivered,
+       CAST(p.n_late AS DOUBLE) / nullif(p.n_delivered, 0) AS late_rate
+FROM sellers s
+LEFT JOIN punctuality p ON s.seller_state IS NOT DISTINCT FROM p.seller_state
+LEFT JOIN months m ON s.seller_state IS NOT DISTINCT FROM m.seller_state"""
+    types = [("order_id", "bigint"), ("line_no", "int"), ("product_id", "string"), ("seller_id", "string"),
+             ("customer_id", "string"), ("buyer_uid", "string"), ("order_status", "string"),
+             ("purchased_at", "timestamp_ntz"), ("approved_at", "timestamp_ntz"),
+             ("carrier_at", "timestamp_ntz"), ("delivered_at", "timestamp_ntz"),
+             ("estimated_at", "timestamp_ntz"), ("ship_limit_at", "timestamp_ntz"),
+             ("price", "decimal(12,2)"), ("freight", "decimal(12,2)"), ("category_en", "string"),
+             ("seller_state", "string"), ("seller_zip", "string"), ("buyer_state", "string"),
+             ("buyer_zip", "string"), ("order_month", "int")]
+    values = ", ".join(f"('{n}', '{t}', {str(n == 'order_month').lower()})" for n, t in types)
+    columns = f"SELECT * FROM (VALUES {values}) AS t(column_name, data_type, is_partition)"
+    return per_month, analyst, columns
+
+
+# Reference SQL (DuckDB) for the publishing jobs, over the raw tables as views.
+PUBLISH_ITEMS_BY_MONTH_SQL, SQL_OVER_DELIVERED_SQL, REGISTER_DELIVERY_TABLE_SQL = _reference_sql()
