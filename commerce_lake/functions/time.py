@@ -34,3 +34,18 @@ def epoch_micros(ts: Column) -> Column:
 def ntz(value: str) -> Column:
     """A TIMESTAMP_NTZ literal from ISO text."""
     return F.lit(value).cast("timestamp_ntz")
+
+
+def as_instant(ts: Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the TIMESTAMP with the same digits in UTC.
+
+    Event-time watermarks need TIMESTAMP; going through epoch microseconds
+    avoids the session time zone, so no daylight-saving shift can move a row.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of `as_instant`: the UTC digits of a TIMESTAMP as TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

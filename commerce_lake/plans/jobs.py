@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commerce_lake.operators import (approx, baskets, buyers, delivery, orders, payments, reviews, sales,
                                      treatment)
 from commerce_lake.sources import payments as landing_payments
-from commerce_lake.plans import publish
+from commerce_lake.plans import incremental, publish
 from commerce_lake.plans.inputs import Inputs
 from commerce_lake.sources.catalog import query_delivered, register_table
 from commerce_lake.session import job_folder
@@ -407,3 +407,22 @@ LEFT JOIN months m ON s.seller_state IS NOT DISTINCT FROM m.seller_state"""
 
 # Reference SQL (DuckDB) for the publishing jobs, over the raw tables as views.
 PUBLISH_ITEMS_BY_MONTH_SQL, SQL_OVER_DELIVERED_SQL, REGISTER_DELIVERY_TABLE_SQL = _reference_sql()
+
+
+# Recurring loads. A backfill of the whole history commits a month of
+# landing days per Spark job; a daily run commits one day.
+BACKFILL_DAYS_PER_COMMIT = 31
+
+
+def upsert_order_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "upsert_order_snapshots", fresh=True)
+    return incremental.upsert_order_snapshots(
+        spark, Inputs(spark, root).raw("shop_orders"), f"{folder}/clean/orders", f"{folder}/state/orders_commits",
+        days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+
+
+def incremental_line_load(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "incremental_line_load", fresh=True)
+    return incremental.incremental_line_load(
+        spark, Inputs(spark, root).raw("order_lines"), f"{folder}/clean/order_lines",
+        f"{folder}/state/order_lines_commits", days_per_commit=BACKFILL_DAYS_PER_COMMIT)
