@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.operators import (approx, baskets, buyers, delivery, orders, payments, reviews, sales,
-                                     treatment)
+from commerce_lake.operators import (approx, baskets, buyers, delivery, models, orders, payments, reviews,
+                                     sales, treatment)
 from commerce_lake.sources import payments as landing_payments
 from commerce_lake.plans import incremental, publish
 from commerce_lake.plans.inputs import Inputs
@@ -426,3 +426,34 @@ def incremental_line_load(spark: SparkSession, root: str) -> DataFrame:
     return incremental.incremental_line_load(
         spark, Inputs(spark, root).raw("order_lines"), f"{folder}/clean/order_lines",
         f"{folder}/state/order_lines_commits", days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+
+
+# Models.
+
+def buyer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return models.buyer_segments(buyers.buyer_rfm(Inputs(spark, root).sold))
+
+
+def _model_folder(spark: SparkSession, name: str) -> str:
+    return f"{job_folder(spark, 'models')}/{name}"
+
+
+def review_positive_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on training reviews, save the model and its held-out metrics, return test scores."""
+    folder = _model_folder(spark, "review_positive_classifier")
+    scored, ev = models.review_classifier(Inputs(spark, root).reviews, f"{folder}/model")
+    models.metrics_frame(spark, ev).write.mode("overwrite").parquet(f"{folder}/metrics")
+    return scored
+
+
+def delivery_days_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on training orders, save the model and test / baseline errors, return test predictions."""
+    i = Inputs(spark, root)
+    extract = delivery.with_distance(
+        delivery.delivery_extract(i.wide, keep=("product_id", "freight", "seller_zip", "buyer_zip")),
+        i.centroids)
+    rows = models.delivery_training_rows(extract, i.products)
+    folder = _model_folder(spark, "delivery_days_regression")
+    scored, ev = models.delivery_regression(rows, f"{folder}/model")
+    models.metrics_frame(spark, ev).write.mode("overwrite").parquet(f"{folder}/metrics")
+    return scored
