@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.operators import (approx, baskets, buyers, delivery, models, orders, payments, reviews,
-                                     sales, treatment)
+from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, models, orders, payments,
+                                     recommend, reviews, sales, treatment)
 from commerce_lake.sources import payments as landing_payments
-from commerce_lake.plans import incremental, publish
+from commerce_lake.plans import incremental, publish, stages
 from commerce_lake.plans.inputs import Inputs
 from commerce_lake.sources.catalog import query_delivered, register_table
 from commerce_lake.session import job_folder
@@ -457,3 +457,21 @@ def delivery_days_regression(spark: SparkSession, root: str) -> DataFrame:
     scored, ev = models.delivery_regression(rows, f"{folder}/model")
     models.metrics_frame(spark, ev).write.mode("overwrite").parquet(f"{folder}/metrics")
     return scored
+
+
+# Open-ended reports.
+
+def city_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return fuzzy.city_name_fuzzy_match(i.raw("buyers"), i.raw("merchants"), i.raw("geo_points"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return recommend.product_recommendations(i.sold)
+
+
+def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch run into a lake of its own under the shared working folder."""
+    config = stages.RunConfig(raw_root=root, lake_root=job_folder(spark, "run_all_stages"))
+    return stages.run_all_stages(spark, config)
