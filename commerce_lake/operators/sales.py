@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from commerce_lake.operators.joins import SOLD_LINES_SQL
 from commerce_lake.operators.ordering import ranked_running_sum
 
-ZERO = F.lit(0).cast("decimal(22,2)")
+def zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def revenue_sum(col: str = "price") -> F.Column:
     """Exact sum of a money column; NULLs ignored, 0.00 when there is none."""
-    return F.coalesce(F.sum(col), ZERO).cast("decimal(22,2)")
+    return F.coalesce(F.sum(col), zero_money()).cast("decimal(22,2)")
 
 
 def money_sum(col: str) -> F.Column:
@@ -180,7 +181,7 @@ def rolling_7day_revenue(sold: DataFrame) -> DataFrame:
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     filled = (calendar.join(daily, "day", "left")
-              .withColumn("revenue", F.coalesce(F.col("revenue"), ZERO)))
+              .withColumn("revenue", F.coalesce(F.col("revenue"), zero_money())))
     w = (Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0))
     return filled.select("day", "revenue",
                          F.sum("revenue").over(w).cast("decimal(32,2)").alias("revenue_7d"))
