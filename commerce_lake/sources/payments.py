@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.text import strip_edges
 from commerce_lake.operators.cleaning import winner_per_key
 
 # The header line of every payment file.
@@ -28,13 +27,15 @@ PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_in
 FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 FIVE_FIELDS = rf"^({FIELD}),({FIELD}),({FIELD}),({FIELD}),({FIELD})$"
 INTEGER = r"^-?[0-9]+$"
+# White space trimmed from both ends of a field: space, tab, carriage return, line feed.
+EDGE_CHARS = " \t\r\n"
 AMOUNT = r"^[0-9]+([.,][0-9]{1,2})?$"
 
 
 def _unquote(field: Column) -> Column:
-    """Strip enclosing quotes, undouble inner quotes, then trim the edges."""
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return strip_edges(F.when(field.startswith('"'), inner).otherwise(field))
+    """Strip enclosing quotes, undouble inner quotes, then trim the edges (plain string ops)."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.btrim(F.when(field.startswith('"'), inner).otherwise(field), F.lit(EDGE_CHARS))
 
 
 def is_header(record: Column) -> Column:
@@ -61,7 +62,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "payment_type": F.lower(v3),
         "payment_installments": F.when(v4.rlike(INTEGER), v4.try_cast("int")),
         "payment_value": F.when(v5.rlike(AMOUNT),
-                                F.regexp_replace(v5, ",", ".").try_cast("decimal(12,2)")),
+                                F.replace(v5, F.lit(","), F.lit(".")).try_cast("decimal(12,2)")),
     }
     df = df.withColumns(typed)
     values_ok = (F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull()
@@ -79,13 +80,16 @@ def land_payment_records(records: DataFrame) -> DataFrame:
     """Typed payments: one row per (order_id, payment_sequential).
 
     Repeated good records collapse; when good rows of one key differ, the one
-    from the greater file, then the greater row number, wins.
+    from the greater file, then the greater row number, wins. Good records
+    rank above all others in the per-key pick and non-good winners are
+    dropped afterwards: a filter on the parse result before the aggregate
+    would be pushed under the projection and parse every record twice.
     """
-    good = parse_records(records).where(F.col("kind") == "good")
-    order = [F.col("file"), F.col("row_no")]
-    picked = winner_per_key(good.select(*PAYMENT_COLUMNS, "file", "row_no"),
+    parsed = parse_records(records).withColumn("_good", F.col("kind") == "good")
+    order = [F.col("_good"), F.col("file"), F.col("row_no")]
+    picked = winner_per_key(parsed.select(*PAYMENT_COLUMNS, "file", "row_no", "_good"),
                             ["order_id", "payment_sequential"], order, pick="max")
-    return picked.select(*PAYMENT_COLUMNS)
+    return picked.where(F.col("_good")).select(*PAYMENT_COLUMNS)
 
 
 def quarantine_bad_records(records: DataFrame) -> DataFrame:
