@@ -81,16 +81,26 @@ def _clean_place(df: DataFrame) -> dict:
     }
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key (the greatest row, column by column, when a key repeats).
+
+    Besides honouring the one-row-per-key promise on any input, the
+    aggregate tells Catalyst that the key is unique, so a left lookup whose
+    columns a report never uses is removed from that report's plan.
+    """
+    return winner_per_key(df, [key], [], pick="max").select(*df.columns)
+
+
 def clean_buyers(buyers: DataFrame) -> DataFrame:
-    """Buyers with zip prefixes restored and city / state text normalised."""
-    return buyers.select("customer_id", "buyer_uid", "zip_prefix", "city", "state") \
-        .withColumns(_clean_place(buyers))
+    """Buyers, one per customer_id, with zip prefixes restored and city / state text normalised."""
+    raw = one_per_key(buyers.select("customer_id", "buyer_uid", "zip_prefix", "city", "state"), "customer_id")
+    return raw.withColumns(_clean_place(raw))
 
 
 def clean_merchants(merchants: DataFrame) -> DataFrame:
-    """Merchants with zip prefixes restored and city / state text normalised."""
-    return merchants.select("seller_id", "zip_prefix", "city", "state") \
-        .withColumns(_clean_place(merchants))
+    """Merchants, one per seller_id, with zip prefixes restored and city / state text normalised."""
+    raw = one_per_key(merchants.select("seller_id", "zip_prefix", "city", "state"), "seller_id")
+    return raw.withColumns(_clean_place(raw))
 
 
 def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -99,10 +109,11 @@ def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     An untranslated category keeps its own text. The translation table is a
     fixed, small reference list; Spark broadcasts it by its measured size.
     """
-    names = category_names.select("category", "category_en")
+    names = one_per_key(category_names.select("category", "category_en"), "category")
     dims = [F.col(c).cast("bigint") for c in ("length_cm", "height_cm", "width_cm")]
-    return (products.select("product_id", "category", "weight_g", "length_cm", "height_cm", "width_cm")
-            .join(names, "category", "left")
+    items = one_per_key(products.select("product_id", "category", "weight_g", "length_cm", "height_cm",
+                                        "width_cm"), "product_id")
+    return (items.join(names, "category", "left")
             .select("product_id", "category",
                     F.coalesce(F.col("category_en"), F.col("category")).alias("category_en"),
                     "weight_g",
@@ -194,17 +205,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id, line_no ORDER BY inges
       FROM order_lines) r
 WHERE rn = 1"""
 
+def _one_per_key_sql(table: str, key: str, rest: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    return (f"(SELECT {key}, {', '.join(rest)} FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)")
+
+
 CLEAN_BUYERS_SQL = f"""SELECT customer_id, buyer_uid, {_zip_sql('zip_prefix')} AS zip_prefix,
   {_city_sql('city')} AS city, {_state_sql('state')} AS state
-FROM buyers"""
+FROM {_one_per_key_sql('buyers', 'customer_id', ['buyer_uid', 'zip_prefix', 'city', 'state'])} b"""
 
 CLEAN_MERCHANTS_SQL = f"""SELECT seller_id, {_zip_sql('zip_prefix')} AS zip_prefix,
   {_city_sql('city')} AS city, {_state_sql('state')} AS state
-FROM merchants"""
+FROM {_one_per_key_sql('merchants', 'seller_id', ['zip_prefix', 'city', 'state'])} m"""
 
-CLEAN_PRODUCTS_SQL = """SELECT p.product_id, p.category, coalesce(c.category_en, p.category) AS category_en,
+CLEAN_PRODUCTS_SQL = f"""SELECT p.product_id, p.category, coalesce(c.category_en, p.category) AS category_en,
   p.weight_g, CAST(p.length_cm AS BIGINT) * p.height_cm * p.width_cm AS volume_cm3
-FROM products p LEFT JOIN category_names c ON p.category = c.category"""
+FROM {_one_per_key_sql('products', 'product_id', ['category', 'weight_g', 'length_cm', 'height_cm', 'width_cm'])} p
+LEFT JOIN {_one_per_key_sql('category_names', 'category', ['category_en'])} c ON p.category = c.category"""
 
 CLEAN_REVIEWS_SQL = f"""SELECT DISTINCT review_id, order_id, score, {_collapse_sql('title')} AS title,
   {_collapse_sql('message')} AS message, created_at, answered_at
