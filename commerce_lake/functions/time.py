@@ -18,7 +18,7 @@ def day_diff(start: Column, end: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from `start` to `end`, for TIMESTAMP_NTZ inputs."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -27,8 +27,16 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp.
+
+    Built from the calendar fields alone (day number, hour, minute, seconds
+    with their fraction), so no session time zone or daylight-saving rule can
+    change it; `timestamp_diff` would convert through the session zone.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return (day * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000) + seconds)
 
 
 def ntz(value: str) -> Column:

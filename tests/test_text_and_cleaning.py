@@ -97,3 +97,25 @@ def test_clean_table_normalises_casts_requires_and_dedupes(spark):
 def test_normalize_text_maps_blank_to_null(spark):
     df = spark.createDataFrame([(" a  b ",), ("\t\n",)], "t string")
     assert [r.t for r in normalize_text(df, ["t"], "lower").collect()] == ["a b", None]
+
+
+def test_time_helpers_ignore_the_session_time_zone(spark):
+    from commerce_lake.functions.time import as_instant, as_wall_clock, epoch_micros, hours_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Wall-clock times inside a daylight-saving gap and overlap, and before 1970.
+        rows = [(dt.datetime(2023, 3, 12, 2, 30, 0, 123456),), (dt.datetime(2023, 11, 5, 1, 30),),
+                (dt.datetime(1969, 12, 31, 23, 0),)]
+        df = spark.createDataFrame(rows, "ts timestamp_ntz")
+        out = df.select("ts", epoch_micros(F.col("ts")).alias("m"),
+                        as_wall_clock(as_instant(F.col("ts"))).alias("back")).collect()
+        for r in out:
+            assert r.m == (r.ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            assert r.back == r.ts
+        span = df.select(hours_between(F.lit("2023-03-12 01:00:00").cast("timestamp_ntz"),
+                                       F.lit("2023-03-12 04:00:00").cast("timestamp_ntz"))).first()[0]
+        assert span == 3.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
