@@ -155,13 +155,12 @@ def delivery_training_rows(extract: DataFrame, products: DataFrame) -> DataFrame
     """One row per delivered order: its first line's route, package and timing features.
 
     `extract` must carry product_id, freight and distance_km. The first line
-    is found with a window per order, whose partitions are one order's lines.
+    of each order is a min aggregate joined back, which combines map-side,
+    so an order with very many lines is not gathered into one task.
     """
-    from pyspark.sql import Window
-
-    first = F.min("line_no").over(Window.partitionBy("order_id"))
-    rows = (extract.withColumn("_first", first).where(F.col("line_no") == F.col("_first"))
-            .where(F.col("delivery_status").isin("on_time", "late")))
+    first = extract.groupBy("order_id").agg(F.min("line_no").alias("line_no"))
+    rows = (extract.where(F.col("delivery_status").isin("on_time", "late"))
+            .join(first, ["order_id", "line_no"], "left_semi"))
     p = products.select("product_id", "weight_g", "volume_cm3")
     return (rows.join(p, "product_id", "left")
             .select("order_id", F.col("lead_days").cast("double").alias("label"),

@@ -45,3 +45,36 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
             .withColumn(rank_col, (F.col("_n_before") + F.col("_rn")).cast("int"))
             .withColumn(cum_col, F.coalesce(F.col("_s_before"), zero) + F.col("_cum"))
             .drop("_part", "_rn", "_cum", "_n_before", "_s_before"))
+
+
+def previous_in_order(df: DataFrame, group: str, order: Sequence[Column], value: str,
+                      prev_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add the `value` of the previous row of the same `group` under `order` (NULL for the first).
+
+    This is `lag(value)` over a window partitioned by `group`, computed
+    without sending a whole group to one task: rows are range-partitioned on
+    (group, order), so a very large group spreads over several partitions.
+    Each partition takes its own lag; the first row of a partition takes the
+    last row of the nearest non-empty partition before it, when both belong
+    to the same group. The table of partition ends has one row per
+    partition. `order` must make rows of a group totally ordered.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group).asc(), *order]
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = Window.partitionBy("_part").orderBy(*keys)
+    local = (ranged.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_lag", F.lag(value).over(w))
+             .withColumn("_lag_group", F.lag(group).over(w)))
+    end = F.max_by(F.struct(F.col(group).alias("g"), F.col(value).alias("v")), F.col("_rn"))
+    ends = local.groupBy("_part").agg(end.alias("_end"))
+    # One row per non-empty partition: a window with no key is bounded by the partition count.
+    before = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_before"))
+    prev = (F.when(F.col("_rn") > 1, F.when(F.col("_lag_group") == F.col(group), F.col("_lag")))
+            .otherwise(F.when(F.col("_before.g") == F.col(group), F.col("_before.v"))))
+    return (local.join(F.broadcast(before), "_part", "left")
+            .withColumn(prev_col, prev)
+            .drop("_part", "_rn", "_lag", "_lag_group", "_before"))

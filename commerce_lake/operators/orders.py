@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.lifecycle import status_rank
 from commerce_lake.functions.time import hours_between, month_key
 from commerce_lake.operators.cleaning import time_slice
+from commerce_lake.operators.ordering import previous_in_order
 from commerce_lake.operators.treatment import normalise_orders
 
 
@@ -39,14 +40,15 @@ def status_transitions(raw_orders: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive snapshots of one order.
 
     Snapshots are ordered by ingestion time, then lifecycle rank, then status
-    text. The window is partitioned by order, so each partition holds the few
-    snapshots of one order.
+    text (then the remaining columns, which only orders equal statuses). The
+    previous snapshot is found with a range-partitioned lag, so an order with
+    very many snapshots is spread over several tasks.
     """
-    snaps = normalise_orders(raw_orders).distinct()
-    w = Window.partitionBy("order_id").orderBy(
-        F.col("ingested_at"), status_rank(F.col("order_status")), F.col("order_status"))
-    return (snaps.select("order_id", "order_status",
-                         F.lag("order_status").over(w).alias("from_status"))
+    snaps = normalise_orders(raw_orders).distinct().withColumn("_rank", status_rank(F.col("order_status")))
+    order = [F.col(c).asc() for c in ("ingested_at", "_rank", "order_status", "customer_id", "purchased_at",
+                                       "approved_at", "carrier_at", "delivered_at", "estimated_at")]
+    with_prev = previous_in_order(snaps, "order_id", order, "order_status", "from_status")
+    return (with_prev
             .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("order_status")))
             .groupBy("from_status", F.col("order_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("n")))

@@ -169,3 +169,24 @@ def test_recommendations_exclude_bought_products(spark):
     bought = recommend.purchase_strength(Inputs(spark, root).sold).select("buyer_uid", "product_id")
     assert recs.join(bought, ["buyer_uid", "product_id"]).count() == 0
     assert recs.groupBy("buyer_uid").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+
+
+def test_previous_in_order_matches_a_window_lag_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from commerce_lake.operators.ordering import previous_in_order
+
+    rnd = random.Random(3)
+    # One group holds most rows, so it spans several range partitions.
+    rows = [(0, i, f"s{rnd.randint(0, 3)}") for i in range(600)]
+    rows += [(g, i, f"s{rnd.randint(0, 3)}") for g in range(1, 40) for i in range(rnd.randint(1, 4))]
+    df = spark.createDataFrame(rows, "g int, t int, s string")
+    got = previous_in_order(df, "g", [F.col("t").asc()], "s", "prev", num_partitions=16)
+    want = df.withColumn("prev", F.lag("s").over(Window.partitionBy("g").orderBy("t")))
+    assert sorted(tuple(r) for r in got.select("g", "t", "s", "prev").collect()) == \
+        sorted(tuple(r) for r in want.collect())
+    # More partitions than distinct sort keys leaves some partitions empty.
+    few = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "g int, t int, s string")
+    out = {(r.g, r.t): r.prev for r in previous_in_order(few, "g", [F.col("t").asc()], "s", "prev",
+                                                          num_partitions=32).collect()}
+    assert out == {(1, 1): None, (1, 2): "a", (2, 1): None}
