@@ -54,6 +54,20 @@ def status_transitions(raw_orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def cancellation_rate_by_state(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Share of orders that ended canceled or unavailable, per buyer state and purchase month.
+
+    Orders whose customer is unknown keep a NULL state as their own group.
+    """
+    states = buyers.select("customer_id", F.col("state").alias("buyer_state"))
+    dropped = F.col("order_status").isin("canceled", "unavailable")
+    return (orders.where(F.col("purchased_at").isNotNull())
+            .join(states, "customer_id", "left")
+            .groupBy("buyer_state", month_key(F.col("purchased_at")).alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(dropped).cast("bigint").alias("n_canceled"))
+            .withColumn("cancel_rate", F.col("n_canceled") / F.col("n_orders")))
+
+
 def time_slice_orders(orders: DataFrame, start: str, end: str) -> DataFrame:
     """Cleaned orders purchased in the half-open range [start, end)."""
     return time_slice(orders, "purchased_at", start, end)
@@ -78,8 +92,14 @@ FROM ({o}) o WHERE purchased_at IS NOT NULL GROUP BY 1, 2"""
 WHERE from_status IS NOT NULL AND from_status <> order_status GROUP BY 1, 2"""
     sliced = f"""SELECT * FROM ({o}) o
 WHERE purchased_at >= TIMESTAMP '2022-01-01 00:00:00' AND purchased_at < TIMESTAMP '2022-07-01 00:00:00'"""
-    return approval, funnel, weekday, transitions, sliced
+    from commerce_lake.operators.treatment import CLEAN_BUYERS_SQL
+    cancel = f"""SELECT b.state AS buyer_state, CAST(year(o.purchased_at) * 100 + month(o.purchased_at) AS INTEGER) AS order_month,
+  count(*) AS n_orders, count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS n_canceled,
+  CAST(count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS DOUBLE) / count(*) AS cancel_rate
+FROM ({o}) o LEFT JOIN ({CLEAN_BUYERS_SQL}) b ON o.customer_id = b.customer_id
+WHERE o.purchased_at IS NOT NULL GROUP BY 1, 2"""
+    return approval, funnel, weekday, transitions, sliced, cancel
 
 
 (APPROVAL_LATENCY_SQL, ORDER_STATUS_FUNNEL_SQL, WEEKDAY_HOUR_ORDERS_SQL, STATUS_TRANSITIONS_SQL,
- TIME_SLICE_ORDERS_SQL) = _sql()
+ TIME_SLICE_ORDERS_SQL, CANCELLATION_RATE_BY_STATE_SQL) = _sql()

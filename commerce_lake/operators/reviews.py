@@ -72,6 +72,22 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("share_low")))
 
 
+def category_review_scores(reviews: DataFrame, sold: DataFrame) -> DataFrame:
+    """Review scores per English category of the reviewed order's sold lines.
+
+    An order's review counts once for every category among its lines. The
+    (order, category) pairs are made distinct before the join, so an order
+    with many lines of one category does not weigh its review more.
+    """
+    cats = (sold.where(F.col("category_en").isNotNull())
+            .select("order_id", "category_en").distinct())
+    scored = reviews.where(F.col("score").isNotNull()).select("order_id", "score")
+    return (scored.join(cats, "order_id", "inner")
+            .groupBy("category_en")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("avg_score"),
+                 F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("share_low")))
+
+
 def _sql():
     from commerce_lake.operators.treatment import CLEAN_ORDERS_SQL as o, CLEAN_REVIEWS_SQL as r
     text = f"""SELECT score, count(*) AS n_reviews, count(message) AS n_with_message,
@@ -93,8 +109,15 @@ GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
   count(*) AS n_reviews, avg(r.score) AS avg_score, avg(CASE WHEN r.score <= 2 THEN 1.0 ELSE 0.0 END) AS share_low
 FROM ({r}) r JOIN ({o}) o ON r.order_id = o.order_id
 WHERE r.score IS NOT NULL AND o.order_status = 'delivered' AND o.delivered_at IS NOT NULL GROUP BY 1"""
-    return text, words, response, shared, delay
+    from commerce_lake.operators.joins import SOLD_LINES_SQL
+    categories = f"""SELECT c.category_en, count(*) AS n_reviews, avg(r.score) AS avg_score,
+  avg(CASE WHEN r.score <= 2 THEN 1.0 ELSE 0.0 END) AS share_low
+FROM ({r}) r
+JOIN (SELECT DISTINCT order_id, category_en FROM ({SOLD_LINES_SQL}) s WHERE category_en IS NOT NULL) c
+  ON r.order_id = c.order_id
+WHERE r.score IS NOT NULL GROUP BY c.category_en"""
+    return text, words, response, shared, delay, categories
 
 
 (REVIEW_TEXT_STATS_SQL, REVIEW_WORD_COUNTS_SQL, REVIEW_RESPONSE_TIME_SQL, SHARED_REVIEW_IDS_SQL,
- REVIEW_SCORE_BY_DELAY_SQL) = _sql()
+ REVIEW_SCORE_BY_DELAY_SQL, CATEGORY_REVIEW_SCORES_SQL) = _sql()

@@ -218,6 +218,16 @@ def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_score_by_delay(i.reviews, i.orders)
 
 
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reviews.category_review_scores(i.reviews, i.sold)
+
+
+def cancellation_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return orders.cancellation_rate_by_state(i.orders, i.buyers)
+
+
 # Buyers.
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,8 @@ CASES = {
     "publish_items_by_month": (jobs.publish_items_by_month, jobs.PUBLISH_ITEMS_BY_MONTH_SQL),
     "register_delivery_table": (jobs.register_delivery_table, jobs.REGISTER_DELIVERY_TABLE_SQL),
     "sql_over_delivered": (jobs.sql_over_delivered, jobs.SQL_OVER_DELIVERED_SQL),
+    "category_review_scores": (jobs.category_review_scores, reviews.CATEGORY_REVIEW_SCORES_SQL),
+    "cancellation_rate_by_state": (jobs.cancellation_rate_by_state, orders.CANCELLATION_RATE_BY_STATE_SQL),
 }
 
 
