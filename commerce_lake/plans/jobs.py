@@ -285,8 +285,12 @@ def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Eight reference checks. The cleaned datasets each feed several checks, so they
+    are computed once and checkpointed to the shared folder before the checks run."""
     i = Inputs(spark, root)
-    return payments.integrity_report(i.orders, i.lines, i.reviews, i.payments, i.raw("buyers"),
+    orders_, lines_, reviews_, paid = (df.checkpoint(eager=True)
+                                       for df in (i.orders, i.lines, i.reviews, i.payments))
+    return payments.integrity_report(orders_, lines_, reviews_, paid, i.raw("buyers"),
                                      i.raw("products"), i.raw("merchants"))
 
 

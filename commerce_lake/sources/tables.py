@@ -64,8 +64,13 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan one raw dataset, optionally projected to `columns`."""
-    df = spark.read.parquet(table_path(root, name))
+    """Scan one raw dataset, optionally projected to `columns`.
+
+    Known datasets are read with their declared schema, which skips reading
+    file footers to infer it when the query is planned.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(root, name))
     if columns is not None:
         df = df.select(*columns)
     return df
