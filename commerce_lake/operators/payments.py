@@ -1,4 +1,4 @@
-"""Payment reports and the reference-integrity checks between cleaned datasets."""
+"""Payment reports and the referential-integrity checks between cleaned datasets."""
 
 from __future__ import annotations
 
