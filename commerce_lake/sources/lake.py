@@ -3,7 +3,7 @@
 A lake is a root URI with one folder per zone:
 
     landing/     raw files as they arrive (CSV)
-    staged/      Parquet copies of the landing files, all columns text
+    staged/      Parquet copies of the landed datasets, with their declared schemas
     clean/       typed, deduplicated datasets
     delivery/    published outputs read by business areas
     quarantine/  rejected records with the reason they failed
@@ -99,7 +99,8 @@ def write_delivery(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     value that holds a large share of the rows over several tasks.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite")
+    # Static overwrite replaces every partition, whatever the session default is.
+    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

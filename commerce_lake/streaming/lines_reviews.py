@@ -5,21 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_lake.functions.time import as_instant
 from commerce_lake.operators.treatment import LINE_COLUMNS
 from commerce_lake.sources.tables import ORDER_LINES, REVIEWS
 from commerce_lake.streaming.sinks import changelog_writer, landing_stream, latest_per_key, run_available
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop every line row equal in all columns to one seen before (state kept in the checkpoint)."""
-    return lines.select(*LINE_COLUMNS).dropDuplicates()
+def distinct_lines(lines: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """Drop every line row equal in all columns to one seen before (state kept in the checkpoint).
+
+    Without `state_horizon` every distinct row is remembered, which is exact
+    for any arrival order. Repeated rows are whole-row copies and so share
+    their ingestion time; when files land in ingestion order, a horizon such
+    as "2 days" lets Spark forget rows that many days behind the newest one,
+    keeping state bounded. Rows arriving later than the horizon are dropped,
+    so use it only when landing order is guaranteed.
+    """
+    rows = lines.select(*LINE_COLUMNS)
+    if state_horizon is None:
+        return rows.dropDuplicates()
+    timed = rows.withColumn("_landed", as_instant(F.col("ingested_at"))).withWatermark("_landed", state_horizon)
+    return timed.dropDuplicates([*LINE_COLUMNS, "_landed"]).drop("_landed")
 
 
 def stream_dedupe_lines(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        state_horizon: str | None = None) -> DataFrame:
     """Append the distinct landed lines to a Parquet table; the file sink is exactly-once."""
     stream = landing_stream(spark, landing, ORDER_LINES, max_files_per_trigger)
-    q = (distinct_lines(stream).writeStream.format("parquet").outputMode("append")
+    q = (distinct_lines(stream, state_horizon).writeStream.format("parquet").outputMode("append")
          .option("path", table).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

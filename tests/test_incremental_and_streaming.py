@@ -86,6 +86,10 @@ def test_stream_upsert_and_dedupe_match_batch(spark):
     _same(up, treatment.clean_orders(so))
     dd = lines_reviews.stream_dedupe_lines(spark, f"{folder}/lines", f"{folder}/ck2", f"{folder}/d", 3)
     _same(dd, ol.distinct())
+    # Landed in ingestion order, a bounded de-duplication state gives the same rows.
+    bounded = lines_reviews.stream_dedupe_lines(spark, f"{folder}/lines", f"{folder}/ck3", f"{folder}/d2", 1,
+                                                state_horizon="400 days")
+    _same(bounded, ol.distinct())
 
 
 def test_stream_hourly_and_daily_counts(spark):
