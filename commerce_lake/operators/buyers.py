@@ -50,6 +50,39 @@ def buyer_cohort_retention(sold: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_buyers")))
 
 
+# Lower bounds (days) of the bands of time between a buyer's consecutive orders.
+GAP_BANDS = (0, 7, 30, 90, 180)
+
+
+def _band(days: F.Column) -> tuple[F.Column, F.Column]:
+    lower = F.lit(GAP_BANDS[0])
+    for b in GAP_BANDS[1:]:
+        lower = F.when(days >= b, F.lit(b)).otherwise(lower)
+    label = F.lit(f"{GAP_BANDS[-1]}+")
+    for lo, hi in reversed(list(zip(GAP_BANDS, GAP_BANDS[1:]))):
+        label = F.when(days < hi, F.lit(f"{lo}-{hi - 1}")).otherwise(label)
+    return label, lower
+
+
+def repeat_purchase_gaps(sold: DataFrame) -> DataFrame:
+    """Days since the buyer's previous order, for every order after a buyer's first, in bands.
+
+    The previous order comes from a range-partitioned lag (see
+    `previous_in_order`), so a buyer with a very long history is spread over
+    several tasks.
+    """
+    from commerce_lake.operators.ordering import previous_in_order
+
+    purchases = _with_buyer(sold).select("buyer_uid", "order_id", "purchased_at").distinct()
+    prev = previous_in_order(purchases, "buyer_uid", [F.col("purchased_at").asc(), F.col("order_id").asc()],
+                             "purchased_at", "prev_at")
+    gaps = prev.where(F.col("prev_at").isNotNull()).withColumn(
+        "gap_days", F.datediff(F.to_date("purchased_at"), F.to_date("prev_at")))
+    label, lower = _band(F.col("gap_days"))
+    return (gaps.groupBy(label.alias("band"), lower.cast("int").alias("min_days"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.avg("gap_days").alias("avg_gap_days")))
+
+
 def _sql():
     from commerce_lake.operators.joins import SOLD_LINES_SQL as s
     base = f"({s}) s WHERE buyer_uid IS NOT NULL AND purchased_at IS NOT NULL"
@@ -65,7 +98,15 @@ c AS (SELECT buyer_uid, order_month, min(order_month) OVER (PARTITION BY buyer_u
 SELECT cohort, CAST((order_month // 100 - cohort // 100) * 12 + (order_month % 100 - cohort % 100) AS INTEGER) AS months_since,
   count(*) AS n_buyers
 FROM c GROUP BY 1, 2"""
-    return repeat, rfm, cohort
-
-
-REPEAT_BUYERS_SQL, BUYER_RFM_SQL, BUYER_COHORT_RETENTION_SQL = _sql()
+    gaps = f"""WITH o AS (SELECT DISTINCT buyer_uid, order_id, purchased_at FROM {base}),
+g AS (SELECT date_diff('day', CAST(lag(purchased_at) OVER (PARTITION BY buyer_uid ORDER BY purchased_at, order_id) AS DATE),
+                       CAST(purchased_at AS DATE)) AS gap FROM o)
+SELECT CASE WHEN gap < 7 THEN '0-6' WHEN gap < 30 THEN '7-29' WHEN gap < 90 THEN '30-89'
+            WHEN gap < 180 THEN '90-179' ELSE '180+' END AS band,
+       CAST(CASE WHEN gap >= 180 THEN 180 WHEN gap >= 90 THEN 90 WHEN gap >= 30 THEN 30 WHEN gap >= 7 THEN 7 ELSE 0 END AS INTEGER) AS min_days,
+       count(*) AS n_orders, avg(gap) AS avg_gap_days
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2"""
+    return repeat, rfm, cohort, gaps
+
+
+REPEAT_BUYERS_SQL, BUYER_RFM_SQL, BUYER_COHORT_RETENTION_SQL, REPEAT_PURCHASE_GAPS_SQL = _sql()

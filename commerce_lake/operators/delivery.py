@@ -110,6 +110,22 @@ def distance_vs_delivery_days(wide: DataFrame, centroids: DataFrame) -> DataFram
                  F.avg(F.when(F.col("delivery_status") == "late", 1.0).otherwise(0.0)).alias("late_rate")))
 
 
+def freight_per_km_by_route(sold: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Freight intensity per route: lines, mean distance and freight, and freight per 100 km.
+
+    Lines whose seller or buyer zip has no centroid, or whose distance is
+    zero (same zip), carry no distance information and are left out.
+    """
+    routed = (with_distance(sold.select("seller_state", "buyer_state", "seller_zip", "buyer_zip", "freight"),
+                            centroids)
+              .where(F.col("seller_state").isNotNull() & F.col("buyer_state").isNotNull()
+                     & (F.col("distance_km") > 0)))
+    return (routed.groupBy("seller_state", "buyer_state")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.avg("distance_km").alias("avg_distance_km"),
+                 F.avg(F.col("freight").cast("double")).alias("avg_freight"),
+                 (F.sum(F.col("freight").cast("double")) / F.sum("distance_km") * 100).alias("freight_per_100km")))
+
+
 def shipping_limit_compliance(wide: DataFrame) -> DataFrame:
     """Per seller: how often goods reached the carrier after the shipping deadline."""
     return (wide.where(F.col("carrier_at").isNotNull())
@@ -152,12 +168,13 @@ GROUP BY buyer_state, order_month"""
 
 def _distance_sql() -> str:
     from commerce_lake.operators.treatment import ZIP_CENTROIDS_SQL
-    return f"""SELECT w.order_id, w.line_no, w.seller_zip, w.buyer_zip,
-  2 * 6371.0 * asin(least(sqrt(pow(sin((radians(b.lat) - radians(s.lat)) / 2), 2)
-    + cos(radians(s.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lng) - radians(s.lng)) / 2), 2)), 1.0)) AS distance_km
-FROM ({JOIN_ORDER_ITEMS_SQL}) w
-LEFT JOIN ({ZIP_CENTROIDS_SQL}) s ON w.seller_zip = s.zip_prefix
-LEFT JOIN ({ZIP_CENTROIDS_SQL}) b ON w.buyer_zip = b.zip_prefix"""
+    return f"""SELECT order_id, line_no, seller_zip, buyer_zip,
+  2 * 6371.0 * asin(CASE WHEN h > 1.0 THEN 1.0 ELSE h END) AS distance_km
+FROM (SELECT w.*, sqrt(pow(sin((radians(b.lat) - radians(s.lat)) / 2), 2)
+        + cos(radians(s.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lng) - radians(s.lng)) / 2), 2)) AS h
+      FROM ({JOIN_ORDER_ITEMS_SQL}) w
+      LEFT JOIN ({ZIP_CENTROIDS_SQL}) s ON w.seller_zip = s.zip_prefix
+      LEFT JOIN ({ZIP_CENTROIDS_SQL}) b ON w.buyer_zip = b.zip_prefix) w"""
 
 
 SELLER_BUYER_DISTANCE_SQL = _distance_sql()
@@ -170,6 +187,24 @@ JOIN ({SELLER_BUYER_DISTANCE_SQL}) d ON e.order_id = d.order_id AND e.line_no =
 WHERE e.delivery_status IN ('on_time', 'late') AND d.distance_km IS NOT NULL
 GROUP BY 1"""
 
+def _freight_km_sql() -> str:
+    from commerce_lake.operators.joins import SOLD_LINES_SQL
+    from commerce_lake.operators.treatment import ZIP_CENTROIDS_SQL
+    h = ("sqrt(pow(sin((radians(b.lat) - radians(s.lat)) / 2), 2) + cos(radians(s.lat)) "
+         "* cos(radians(b.lat)) * pow(sin((radians(b.lng) - radians(s.lng)) / 2), 2))")
+    dist = f"2 * 6371.0 * asin(CASE WHEN {h} > 1.0 THEN 1.0 ELSE {h} END)"
+    return f"""SELECT seller_state, buyer_state, count(*) AS n_lines, avg(d) AS avg_distance_km,
+  avg(CAST(freight AS DOUBLE)) AS avg_freight, sum(CAST(freight AS DOUBLE)) / sum(d) * 100 AS freight_per_100km
+FROM (SELECT w.seller_state, w.buyer_state, w.freight, {dist} AS d
+      FROM ({SOLD_LINES_SQL}) w
+      JOIN ({ZIP_CENTROIDS_SQL}) s ON w.seller_zip = s.zip_prefix
+      JOIN ({ZIP_CENTROIDS_SQL}) b ON w.buyer_zip = b.zip_prefix) x
+WHERE seller_state IS NOT NULL AND buyer_state IS NOT NULL AND d > 0
+GROUP BY seller_state, buyer_state"""
+
+
+FREIGHT_PER_KM_BY_ROUTE_SQL = _freight_km_sql()
+
 SHIPPING_LIMIT_COMPLIANCE_SQL = f"""SELECT seller_id, count(*) AS n_handed,
   count(*) FILTER (WHERE carrier_at > ship_limit_at) AS n_after_limit,
   CAST(count(*) FILTER (WHERE carrier_at > ship_limit_at) AS DOUBLE) / count(*) AS share_after_limit

@@ -242,6 +242,15 @@ def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return buyers.buyer_cohort_retention(Inputs(spark, root).sold)
 
 
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.repeat_purchase_gaps(Inputs(spark, root).sold)
+
+
+def freight_per_km_by_route(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return delivery.freight_per_km_by_route(i.sold, i.centroids)
+
+
 # Payment conversion and payment reports.
 
 def land_payment_records(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,8 @@ CASES = {
     "sql_over_delivered": (jobs.sql_over_delivered, jobs.SQL_OVER_DELIVERED_SQL),
     "category_review_scores": (jobs.category_review_scores, reviews.CATEGORY_REVIEW_SCORES_SQL),
     "cancellation_rate_by_state": (jobs.cancellation_rate_by_state, orders.CANCELLATION_RATE_BY_STATE_SQL),
+    "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, buyers.REPEAT_PURCHASE_GAPS_SQL),
+    "freight_per_km_by_route": (jobs.freight_per_km_by_route, delivery.FREIGHT_PER_KM_BY_ROUTE_SQL),
 }
 
 

@@ -119,3 +119,14 @@ def test_time_helpers_ignore_the_session_time_zone(spark):
         assert span == 3.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_haversine_is_null_safe_symmetric_and_zero_on_equal_points(spark):
+    from commerce_lake.functions.geo import haversine_km
+
+    rows = [(-23.5, -46.6, -22.9, -43.2), (-22.9, -43.2, -23.5, -46.6), (-10.0, -50.0, -10.0, -50.0),
+            (None, -46.6, -22.9, -43.2)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    out = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert abs(out[0] - out[1]) < 1e-9 and 300 < out[0] < 400
+    assert out[2] == 0.0 and out[3] is None
