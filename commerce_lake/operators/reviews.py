@@ -65,7 +65,9 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     delivered = (orders.where((F.col("order_status") == "delivered") & F.col("delivered_at").isNotNull())
                  .select("order_id", day_diff(F.col("estimated_at"), F.col("delivered_at")).alias("delay")))
     scored = reviews.where(F.col("score").isNotNull()).select("order_id", "score")
-    bucket = F.greatest(F.least(F.col("delay"), F.lit(DELAY_CLAMP)), F.lit(-DELAY_CLAMP)).cast("int")
+    d = F.col("delay")
+    # A CASE, unlike least / greatest, keeps a NULL delay NULL.
+    bucket = F.when(d > DELAY_CLAMP, DELAY_CLAMP).when(d < -DELAY_CLAMP, -DELAY_CLAMP).otherwise(d).cast("int")
     return (scored.join(delivered, "order_id", "inner")
             .groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("avg_score"),
@@ -105,7 +107,8 @@ WHERE sentiment IS NOT NULL GROUP BY 1, 2"""
 FROM ({r}) r WHERE answered_at IS NOT NULL GROUP BY 1"""
     shared = f"""SELECT review_id, count(DISTINCT order_id) AS n_orders FROM ({r}) r
 GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
-    delay = f"""SELECT CAST(greatest(least(date_diff('day', CAST(o.estimated_at AS DATE), CAST(o.delivered_at AS DATE)), 20), -20) AS INTEGER) AS bucket,
+    dd = "date_diff('day', CAST(o.estimated_at AS DATE), CAST(o.delivered_at AS DATE))"
+    delay = f"""SELECT CAST(CASE WHEN {dd} > 20 THEN 20 WHEN {dd} < -20 THEN -20 ELSE {dd} END AS INTEGER) AS bucket,
   count(*) AS n_reviews, avg(r.score) AS avg_score, avg(CASE WHEN r.score <= 2 THEN 1.0 ELSE 0.0 END) AS share_low
 FROM ({r}) r JOIN ({o}) o ON r.order_id = o.order_id
 WHERE r.score IS NOT NULL AND o.order_status = 'delivered' AND o.delivered_at IS NOT NULL GROUP BY 1"""
