@@ -8,6 +8,8 @@ result is what downstream readers will see.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, models, orders, payments,
@@ -20,6 +22,9 @@ from commerce_lake.session import job_folder
 from commerce_lake.sources.lake import Lake, write_delivery
 
 
+log = logging.getLogger(__name__)
+
+
 def stage_lake(spark: SparkSession) -> Lake:
     """The lake that the stage jobs of this session publish into."""
     return Lake(job_folder(spark, "lake"))
@@ -254,8 +259,16 @@ def freight_per_km_by_route(spark: SparkSession, root: str) -> DataFrame:
 # Payment conversion and payment reports.
 
 def land_payment_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed payments written to the staged zone, with the quarantine beside them."""
+    """Typed payments written to the staged zone, with the quarantine and the file audit beside them.
+
+    Files whose first record is not the header line are flagged in the audit
+    and logged; `stages.run_all_stages` can be told to fail on them instead.
+    """
     raw = Inputs(spark, root).raw("payment_records")
+    audit = _publish(spark, landing_payments.landing_file_audit(raw), "quarantine", "payment_file_audit")
+    flagged = landing_payments.files_without_header(audit).count()
+    if flagged:
+        log.warning("%d payment file(s) lack a valid header line; see the file audit", flagged)
     _publish(spark, landing_payments.quarantine_bad_records(raw), "quarantine", "payments")
     return _publish(spark, landing_payments.land_payment_records(raw), "staged", "payments")
 
