@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.time import as_instant
 from commerce_lake.operators.treatment import LINE_COLUMNS
 from commerce_lake.sources.tables import ORDER_LINES, REVIEWS
-from commerce_lake.streaming.sinks import changelog_writer, landing_stream, latest_per_key, run_available
+from commerce_lake.streaming.sinks import (
+    await_available, changelog_writer, landing_stream, latest_per_key, run_available, start_with_state_partitions)
 
 
 def distinct_lines(lines: DataFrame, state_horizon: str | None = None) -> DataFrame:
@@ -30,15 +31,14 @@ def distinct_lines(lines: DataFrame, state_horizon: str | None = None) -> DataFr
 
 def stream_dedupe_lines(spark: SparkSession, landing: str, checkpoint: str, table: str,
                         max_files_per_trigger: int | None = None,
-                        state_horizon: str | None = None) -> DataFrame:
+                        state_horizon: str | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Append the distinct landed lines to a Parquet table; the file sink is exactly-once."""
     stream = landing_stream(spark, landing, ORDER_LINES, max_files_per_trigger)
-    q = (distinct_lines(stream, state_horizon).writeStream.format("parquet").outputMode("append")
-         .option("path", table).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    writer = (distinct_lines(stream, state_horizon).writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    await_available(start_with_state_partitions(writer, state_partitions))
     return spark.read.parquet(table).select(*LINE_COLUMNS)
 
 
@@ -55,8 +55,9 @@ def daily_scores(reviews: DataFrame) -> DataFrame:
 
 
 def stream_daily_review_scores(spark: SparkSession, landing: str, checkpoint: str, result: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               state_partitions: int | None = None) -> DataFrame:
     stream = landing_stream(spark, landing, REVIEWS, max_files_per_trigger)
-    run_available(daily_scores(stream), checkpoint, changelog_writer(result))
+    run_available(daily_scores(stream), checkpoint, changelog_writer(result), state_partitions=state_partitions)
     return (latest_per_key(spark, result, ["day"])
             .select("day", "n_reviews", (F.col("score_sum") / F.col("n_reviews")).alias("avg_score")))

@@ -58,10 +58,12 @@ def status_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def stream_status_counts(spark: SparkSession, landing: str, checkpoint: str, result: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """Run the status totals over the landed snapshots; return orders per current status."""
     stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
-    run_available(status_totals(stream), checkpoint, changelog_writer(result))
+    run_available(status_totals(stream), checkpoint, changelog_writer(result),
+                  state_partitions=state_partitions)
     return (latest_per_key(spark, result, ["order_status"])
             .where(F.col("n_orders") > 0).select("order_status", F.col("n_orders").cast("bigint")))
 
@@ -83,9 +85,11 @@ def hourly_counts(snapshots: DataFrame) -> DataFrame:
 
 
 def stream_hourly_order_counts(spark: SparkSession, landing: str, checkpoint: str, result: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
-    run_available(hourly_counts(stream), checkpoint, changelog_writer(result))
+    run_available(hourly_counts(stream), checkpoint, changelog_writer(result),
+                  state_partitions=state_partitions)
     return latest_per_key(spark, result, ["window_start"]).select("window_start", "n_orders")
 
 
@@ -105,19 +109,22 @@ def hourly_counts_with_watermark(snapshots: DataFrame, delay: str = LATE_WATERMA
 
 
 def stream_late_order_drop(spark: SparkSession, landing: str, checkpoint: str, result: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
-    run_available(hourly_counts_with_watermark(stream), checkpoint, changelog_writer(result))
+    run_available(hourly_counts_with_watermark(stream), checkpoint, changelog_writer(result),
+                  state_partitions=state_partitions)
     return latest_per_key(spark, result, ["window_start"]).select("window_start", "n_orders")
 
 
 def stream_upsert_orders(spark: SparkSession, landing: str, checkpoint: str, target: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """Merge each micro-batch of snapshots into the keyed orders table; return its content."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_units(normalise_orders(batch), target, ["order_id"], snapshot_order(), "min",
                     F.lit(batch_id))
 
     stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
-    run_available(stream, checkpoint, merge, output_mode="append")
+    run_available(stream, checkpoint, merge, output_mode="append", state_partitions=state_partitions)
     return read_current(spark, target, ["order_id"], snapshot_order(), "min").select(*ORDER_COLUMNS)

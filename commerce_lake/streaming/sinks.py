@@ -45,15 +45,37 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return winner_per_key(stored, keys, [F.col(BATCH)], "max").select(*cols)
 
 
+def start_with_state_partitions(writer, state_partitions: int | None):
+    """Start a streaming query, fixing how many partitions its state is split into.
+
+    Spark takes the number of state partitions from the session's shuffle
+    partition setting when a query first starts and keeps it in the
+    checkpoint for the life of the query. The streaming query copies the
+    session's settings when it starts, so the setting is changed only around
+    `start()`.
+    """
+    if state_partitions is None:
+        return writer.start()
+    from commerce_lake.sources.catalog import session_setting
+
+    spark = SparkSession.getActiveSession()
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return writer.start()
+
+
+def await_available(q) -> None:
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
 def run_available(query_builder, checkpoint: str, writer: Callable[[DataFrame, int], None],
-                  output_mode: str = "update") -> None:
+                  output_mode: str = "update", state_partitions: int | None = None) -> None:
     """Run a streaming query over everything available now, then stop.
 
     Progress is kept in `checkpoint`, so a later run continues with files that
     landed since, and a run that was stopped resumes without reprocessing.
     """
-    q = (query_builder.writeStream.outputMode(output_mode).foreachBatch(writer)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    stream_writer = (query_builder.writeStream.outputMode(output_mode).foreachBatch(writer)
+                     .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    await_available(start_with_state_partitions(stream_writer, state_partitions))
