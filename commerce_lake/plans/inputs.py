@@ -81,3 +81,56 @@ class Inputs:
     def payments(self) -> DataFrame:
         from commerce_lake.sources.payments import land_payment_records
         return land_payment_records(self.raw("payment_records"))
+
+
+class LakeInputs(Inputs):
+    """Datasets of a lake whose treatment stage has already run.
+
+    Reports built on it read the cleaned datasets from the clean zone (or
+    from bucketed tables, when the run wrote them) instead of cleaning the
+    raw data again: clean once, report many times.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, raw_root: str,
+                 tables: dict[str, str] | None = None):
+        super().__init__(spark, raw_root)
+        from commerce_lake.sources.lake import Lake
+        self.lake = Lake(lake_root)
+        self.tables = dict(tables or {})
+
+    def _clean(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.spark.table(self.tables[name])
+        return self.spark.read.parquet(self.lake.path("clean", name))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._clean("orders")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._clean("order_lines")
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        return self._clean("buyers")
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        return self._clean("merchants")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._clean("products")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._clean("reviews")
+
+    @cached_property
+    def geo_points(self) -> DataFrame:
+        return self._clean("geo_points")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.spark.read.parquet(self.lake.path("staged", "payments"))

@@ -509,5 +509,6 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch run into a lake of its own under the shared working folder."""
-    config = stages.RunConfig(raw_root=root, lake_root=job_folder(spark, "run_all_stages"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    config = stages.RunConfig(raw_root=root, lake_root=job_folder(spark, "run_all_stages"), order_buckets=buckets)
     return stages.run_all_stages(spark, config)

@@ -104,3 +104,20 @@ def write_delivery(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Publish `df` as external table `table` at `path`, bucketed and sorted by `key`.
+
+    Two tables bucketed the same way on their join key are joined by Spark
+    without shuffling either side. The table is external, so dropping it
+    keeps the files.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"table {table} is not external; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    (df.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key)
+     .saveAsTable(table))
+    return spark.table(table)
