@@ -265,12 +265,14 @@ def land_payment_records(spark: SparkSession, root: str) -> DataFrame:
     and logged; `stages.run_all_stages` can be told to fail on them instead.
     """
     raw = Inputs(spark, root).raw("payment_records")
-    audit = _publish(spark, landing_payments.landing_file_audit(raw), "quarantine", "payment_file_audit")
+    # Every record is parsed once; the audit, the quarantine and the payments read the parse.
+    parsed = landing_payments.parse_records(raw).checkpoint(eager=True)
+    audit = _publish(spark, landing_payments.audit_from_parsed(parsed), "quarantine", "payment_file_audit")
     flagged = landing_payments.files_without_header(audit).count()
     if flagged:
         log.warning("%d payment file(s) lack a valid header line; see the file audit", flagged)
-    _publish(spark, landing_payments.quarantine_bad_records(raw), "quarantine", "payments")
-    return _publish(spark, landing_payments.land_payment_records(raw), "staged", "payments")
+    _publish(spark, landing_payments.quarantine_from_parsed(parsed), "quarantine", "payments")
+    return _publish(spark, landing_payments.payments_from_parsed(parsed), "staged", "payments")
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:

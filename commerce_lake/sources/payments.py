@@ -76,8 +76,8 @@ def parse_records(records: DataFrame) -> DataFrame:
             .drop(*[f"_r{i}" for i in range(1, 6)], *[f"_v{i}" for i in range(1, 6)]))
 
 
-def land_payment_records(records: DataFrame) -> DataFrame:
-    """Typed payments: one row per (order_id, payment_sequential).
+def payments_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Typed payments from parsed records: one row per (order_id, payment_sequential).
 
     Repeated good records collapse; when good rows of one key differ, the one
     from the greater file, then the greater row number, wins. Good records
@@ -85,32 +85,30 @@ def land_payment_records(records: DataFrame) -> DataFrame:
     dropped afterwards: a filter on the parse result before the aggregate
     would be pushed under the projection and parse every record twice.
     """
-    parsed = parse_records(records).withColumn("_good", F.col("kind") == "good")
+    ranked = parsed.withColumn("_good", F.col("kind") == "good")
     order = [F.col("_good"), F.col("file"), F.col("row_no")]
-    picked = winner_per_key(parsed.select(*PAYMENT_COLUMNS, "file", "row_no", "_good"),
+    picked = winner_per_key(ranked.select(*PAYMENT_COLUMNS, "file", "row_no", "_good"),
                             ["order_id", "payment_sequential"], order, pick="max")
     return picked.where(F.col("_good")).select(*PAYMENT_COLUMNS)
 
 
-def quarantine_bad_records(records: DataFrame) -> DataFrame:
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
     """Every rejected non-header record with the first rule it broke."""
-    return (parse_records(records).where(F.col("kind") == "bad")
-            .select("file", "row_no", "record", "reason"))
+    return parsed.where(F.col("kind") == "bad").select("file", "row_no", "record", "reason")
 
 
-def landing_file_audit(records: DataFrame) -> DataFrame:
+def audit_from_parsed(parsed: DataFrame) -> DataFrame:
     """Header check and record counts per landed payment file.
 
     A repeat is a good record whose text equals the record one row earlier in
     the same file. It is found with an equi-join on (file, row_no - 1), which
     spreads over all tasks however large one file is.
     """
-    parsed = parse_records(records)
     rec = F.col("record")
-    first = (records.where(F.col("row_no") == 1)
+    first = (parsed.where(F.col("row_no") == 1)
              .select("file", (rec == F.lit(HEADER)).alias("header_ok"),
                      rec.startswith(BOM).alias("has_bom")))
-    prev = records.select("file", (F.col("row_no") + 1).alias("row_no"), F.col("record").alias("_prev"))
+    prev = parsed.select("file", (F.col("row_no") + 1).alias("row_no"), F.col("record").alias("_prev"))
     good = parsed.where(F.col("kind") == "good").select("file", "row_no", "record")
     repeats = (good.join(prev, ["file", "row_no"], "inner")
                .where(F.col("record") == F.col("_prev"))
@@ -126,6 +124,21 @@ def landing_file_audit(records: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_repeats"), F.lit(0)).cast("bigint").alias("n_repeats")))
 
 
+def land_payment_records(records: DataFrame) -> DataFrame:
+    """Typed payments: one row per (order_id, payment_sequential)."""
+    return payments_from_parsed(parse_records(records))
+
+
+def quarantine_bad_records(records: DataFrame) -> DataFrame:
+    """Every rejected non-header record with the first rule it broke."""
+    return quarantine_from_parsed(parse_records(records))
+
+
+def landing_file_audit(records: DataFrame) -> DataFrame:
+    """Header check and record counts per landed payment file."""
+    return audit_from_parsed(parse_records(records))
+
+
 def files_without_header(audit: DataFrame) -> DataFrame:
     """Files whose first record is not the exact header line."""
     return audit.where(~F.col("header_ok")).select("file", "has_bom")
