@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.text import collapse_whitespace
@@ -47,11 +47,14 @@ def cast_columns(df: DataFrame, types: Mapping[str, str],
     out = {}
     for name, type_name in types.items():
         c = F.col(name)
-        if name in formats and type_name.startswith("timestamp"):
-            parsed = F.try_to_timestamp(c, F.lit(formats[name]))
-            out[name] = parsed.cast(type_name)
-        elif name in formats and type_name == "date":
-            out[name] = F.to_date(F.try_to_timestamp(c, F.lit(formats[name])))
+        if name in formats and type_name in ("timestamp_ntz", "date"):
+            fmt = F.lit(formats[name])
+            # Parse the wall clock without any time zone; the guard keeps text that
+            # does not match the pattern NULL instead of failing the query.
+            wall = F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
+            out[name] = F.to_date(wall) if type_name == "date" else wall
+        elif name in formats and type_name.startswith("timestamp"):
+            out[name] = F.try_to_timestamp(c, F.lit(formats[name])).cast(type_name)
         else:
             out[name] = c.try_cast(type_name)
     df = df.withColumns(out)
@@ -92,16 +95,28 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None,
 
     With keys, the kept row has the greatest `latest_by`, then the smallest
     remaining columns, NULLs last throughout, so the result never depends on
-    partitioning or input order.
+    partitioning or input order. Both picks are aggregates that combine
+    map-side, so a key holding a large share of the rows never lands whole
+    in one task.
     """
     if not keys:
         return df.dropDuplicates()
-    rest = [c for c in df.columns if c not in keys and c != latest_by]
-    order = ([F.col(latest_by).desc_nulls_last()] if latest_by else []) + \
-            [F.col(c).asc_nulls_last() for c in rest]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(w))
-              .where(F.col("_rank") == 1).drop("_rank"))
+    cols = df.columns
+    rest = [c for c in cols if c not in keys and c != latest_by]
+    if latest_by is not None:
+        # Greatest latest_by per key; a non-NULL value beats NULL.
+        newest = F.struct(F.col(latest_by).isNotNull().alias("known"), F.col(latest_by).alias("value"))
+        best = df.groupBy(*keys).agg(F.max(newest).alias("_best"))
+        df = (df.join(best, list(keys), "inner")
+                .where(F.col("_best").eqNullSafe(newest)).select(*cols))
+    # Smallest remaining columns, NULLs last: each column contributes (is NULL, value) to a min.
+    fields = []
+    for c in rest:
+        fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
+    if not fields:
+        return df.dropDuplicates()
+    picked = df.groupBy(*keys, *([latest_by] if latest_by else [])).agg(F.min(F.struct(*fields)).alias("_w"))
+    return picked.select(*[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in cols])
 
 
 def winner_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

@@ -61,6 +61,25 @@ def test_handle_nulls_drops_then_fills(spark):
     assert out == [(1, "UNKNOWN"), (3, "y")]
 
 
+def test_deduplicate_matches_a_sorted_pick(spark):
+    import random as _r
+
+    rnd = _r.Random(5)
+    rows = [(rnd.randint(0, 5), rnd.choice([None, 1, 2, 3]), rnd.choice([None, "a", "b"]), rnd.choice([None, 7, 8]))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "k int, v int, x string, y int")
+    got = {r.k: tuple(r) for r in deduplicate(df, ["k"], "v").collect()}
+
+    def sort_key(row):
+        _, v, x, y = row
+        return ((v is None, -(v or 0)), (x is None, x or ""), (y is None, y or 0))
+
+    want = {}
+    for row in sorted(rows, key=sort_key):
+        want.setdefault(row[0], row)
+    assert got == want
+
+
 def test_deduplicate_keeps_latest_and_is_stable_under_repartition(spark):
     rows = [(1, 2, "b"), (1, 2, "a"), (1, None, "z"), (2, 1, "q"), (2, 1, "q")]
     df = spark.createDataFrame(rows, "k int, v int, x string")
@@ -130,3 +149,15 @@ def test_haversine_is_null_safe_symmetric_and_zero_on_equal_points(spark):
     out = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(out[0] - out[1]) < 1e-9 and 300 < out[0] < 400
     assert out[2] == 0.0 and out[3] is None
+
+
+def test_cast_columns_parses_wall_clock_times_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2023-03-12 does not exist in New York (daylight-saving gap).
+        df = spark.createDataFrame([("12/03/2023 02:30",), ("nonsense",)], "t string")
+        out = [r.t for r in cast_columns(df, {"t": "timestamp_ntz"}, formats={"t": "dd/MM/yyyy HH:mm"}).collect()]
+        assert out == [dt.datetime(2023, 3, 12, 2, 30), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
