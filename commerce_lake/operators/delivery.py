@@ -20,28 +20,35 @@ DELIVERED_STATUSES = ("on_time", "late")
 DISTANCE_BAND_KM = 250
 
 
-def delivery_status(wide: DataFrame) -> F.Column:
-    """First match wins: canceled, pending, invalid, on_time, late."""
+def delivery_status(wide: DataFrame, sla_days: int | None = None) -> F.Column:
+    """First match wins: canceled, pending, invalid, on_time, late.
+
+    A line is on time when it arrived by the promised date, or, with
+    `sla_days`, within that many calendar days of the purchase.
+    """
     purchased, delivered = F.col("purchased_at"), F.col("delivered_at")
     carrier = F.col("carrier_at")
+    on_time = F.col("delay_days") <= 0 if sla_days is None else F.col("lead_days") <= sla_days
     return (F.when(F.col("order_status").isin(*UNSOLD_STATUSES), "canceled")
             .when(delivered.isNull() | purchased.isNull(), "pending")
             .when((delivered < purchased) | (carrier.isNotNull() & (carrier > delivered)), "invalid")
-            .when(F.col("delay_days") <= 0, "on_time")
+            .when(on_time, "on_time")
             .otherwise("late"))
 
 
-def delivery_extract(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def delivery_extract(wide: DataFrame, keep: tuple[str, ...] = (), sla_days: int | None = None) -> DataFrame:
     """Per order line: days to delivery, days against the promise and a delivery status.
 
     `keep` carries extra wide-table columns along, so a report that needs
     them reads the wide plan once instead of joining the extract back to it.
+    `sla_days` judges punctuality by a fixed service level instead of the
+    promised date.
     """
     df = wide.withColumns({
         "lead_days": day_diff(F.col("purchased_at"), F.col("delivered_at")),
         "delay_days": day_diff(F.col("estimated_at"), F.col("delivered_at")),
     })
-    return df.withColumn("delivery_status", delivery_status(df)).select(*EXTRACT_COLUMNS, *keep)
+    return df.withColumn("delivery_status", delivery_status(df, sla_days)).select(*EXTRACT_COLUMNS, *keep)
 
 
 def _delivered(extract: DataFrame) -> DataFrame:
@@ -52,11 +59,12 @@ def _count_status(name: str) -> F.Column:
     return F.count_if(F.col("delivery_status") == name).cast("bigint")
 
 
-def delivery_route_summary(extract: DataFrame) -> DataFrame:
-    """Delivery performance per (seller_state, buyer_state) route; NULL is its own group."""
+def delivery_route_summary(extract: DataFrame,
+                           by: tuple[str, ...] = ("seller_state", "buyer_state")) -> DataFrame:
+    """Delivery performance per route (or any other grouping `by`); NULL is its own group."""
     delivered = F.col("delivery_status").isin(*DELIVERED_STATUSES)
     n_on_time, n_late = _count_status("on_time"), _count_status("late")
-    return (extract.groupBy("seller_state", "buyer_state")
+    return (extract.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_lines"), n_on_time.alias("n_on_time"),
                  n_late.alias("n_late"), _count_status("pending").alias("n_pending"),
                  _count_status("invalid").alias("n_invalid"),

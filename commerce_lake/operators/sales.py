@@ -32,10 +32,14 @@ def billed_amount() -> F.Column:
     return F.coalesce(F.col("price"), F.lit(0).cast("decimal(12,2)")) + F.col("freight")
 
 
-def seller_sales(sold: DataFrame) -> DataFrame:
-    """Orders, lines, revenue and freight per seller over all sold lines."""
-    return sold.groupBy("seller_id").agg(
-        F.max("seller_state").alias("seller_state"),
+def seller_sales(sold: DataFrame, by: tuple[str, ...] = ("seller_id",)) -> DataFrame:
+    """Orders, lines, revenue and freight per seller (or any other grouping `by`) over all sold lines.
+
+    Grouped by seller, the seller's state comes along (one per seller).
+    """
+    attrs = [F.max("seller_state").alias("seller_state")] if tuple(by) == ("seller_id",) else []
+    return sold.groupBy(*by).agg(
+        *attrs,
         F.count_distinct("order_id").alias("n_orders"),
         F.count(F.lit(1)).alias("n_lines"),
         revenue_sum().alias("revenue"),

@@ -45,3 +45,32 @@ def test_zone_reader_names_a_missing_dataset_and_prunes_columns(spark):
     assert sorted(r.id for r in back.collect()) == [1, 2]
     with pytest.raises(ValueError):
         lake.path("nowhere", "orders")
+
+
+def test_summaries_group_by_any_columns_and_sla_days(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from commerce_lake.operators.delivery import delivery_extract, delivery_route_summary
+    from commerce_lake.operators.sales import seller_sales
+
+    ts = dt.datetime
+    # Made-up wide rows: one delivered in 3 days (promised in 2), one in 10 days (promised in 20),
+    # one not delivered yet.
+    rows = [(1, 1, "s1", "QM", "RV", 202301, "delivered", ts(2023, 1, 1), None, ts(2023, 1, 4), ts(2023, 1, 3)),
+            (2, 1, "s1", "QM", "RV", 202301, "delivered", ts(2023, 1, 1), None, ts(2023, 1, 11), ts(2023, 1, 21)),
+            (3, 1, "s2", "TB", "RV", 202302, "shipped", ts(2023, 2, 1), None, None, ts(2023, 2, 9))]
+    wide = spark.createDataFrame(rows, "order_id bigint, line_no int, seller_id string, seller_state string, "
+                                 "buyer_state string, order_month int, order_status string, "
+                                 "purchased_at timestamp_ntz, carrier_at timestamp_ntz, "
+                                 "delivered_at timestamp_ntz, estimated_at timestamp_ntz")
+    by_promise = {r.order_id: r.delivery_status for r in delivery_extract(wide).collect()}
+    by_sla = {r.order_id: r.delivery_status for r in delivery_extract(wide, sla_days=5).collect()}
+    assert by_promise == {1: "late", 2: "on_time", 3: "pending"}
+    assert by_sla == {1: "on_time", 2: "late", 3: "pending"}
+    per_buyer = delivery_route_summary(delivery_extract(wide), by=("buyer_state",)).collect()
+    assert [(r.buyer_state, r.n_lines, r.n_late, r.n_pending) for r in per_buyer] == [("RV", 3, 1, 1)]
+    sold = wide.withColumn("price", F.lit(10).cast("decimal(12,2)")).withColumn("freight", F.lit(1).cast("decimal(12,2)"))
+    per_month = {r.order_month: (r.n_orders, r.revenue) for r in seller_sales(sold, by=("order_month",)).collect()}
+    assert per_month == {202301: (2, 20), 202302: (1, 10)}
