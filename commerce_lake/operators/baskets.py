@@ -28,7 +28,17 @@ def product_pairs(sold: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
        takes part in, so that order's pairs are produced by buckets^2 tasks
        instead of one, each pair exactly once.
     """
-    items = sold.select("order_id", "product_id").distinct()
+    return pairs_from_items(order_products(sold), min_orders, big_order, buckets)
+
+
+def order_products(sold: DataFrame) -> DataFrame:
+    """Each order's distinct products."""
+    return sold.select("order_id", "product_id").distinct()
+
+
+def pairs_from_items(items: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
+                     big_order: int = BIG_ORDER_PRODUCTS, buckets: int = PAIR_BUCKETS) -> DataFrame:
+    """Product pairs from distinct (order_id, product_id) rows; see `product_pairs`."""
     popular = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") >= min_orders).select("product_id"))
     kept = items.join(popular, "product_id", "left_semi")

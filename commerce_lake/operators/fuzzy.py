@@ -40,7 +40,12 @@ def city_spellings(*places: DataFrame) -> DataFrame:
 
 def city_name_fuzzy_match(*places: DataFrame) -> DataFrame:
     """One row per (state, spelling): the canonical city it belongs to and the edit distance."""
-    s = city_spellings(*places).where(F.length("key") > 0)
+    return match_spellings(city_spellings(*places))
+
+
+def match_spellings(spellings: DataFrame) -> DataFrame:
+    """Fuzzy matching over the output of `city_spellings`; see the module notes."""
+    s = spellings.where(F.length("key") > 0)
     keys = (s.groupBy("state", "key").agg(F.sum("n_rows").alias("key_rows"))
             .withColumn("block", F.soundex("key")))
     # Window partitions are blocks of distinct keys, not rows.

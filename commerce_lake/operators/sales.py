@@ -175,18 +175,22 @@ def top_products_by_units(sold: DataFrame, products: DataFrame, k: int = 20) ->
 def rolling_7day_revenue(sold: DataFrame) -> DataFrame:
     """Daily revenue with a trailing seven-day total, gaps filled with zero.
 
-    The calendar is generated from the first to the last day with `sequence`,
-    one row per date, then joined with the daily totals. The trailing sum is a
-    range window over date offsets, so a missing date can never shift it.
+    Daily totals are read once: each present day is followed by the dates up
+    to the next present day (found with `lead`), which carry zero revenue,
+    so the calendar runs from the first to the last day without a hole. The
+    trailing sum is a range window over date numbers, so a missing date can
+    never shift it. Both windows see one row per calendar day.
     """
     daily = (sold.where(F.col("purchased_at").isNotNull())
              .groupBy(F.to_date("purchased_at").alias("day"))
              .agg(revenue_sum().alias("revenue")))
-    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = (calendar.join(daily, "day", "left")
-              .withColumn("revenue", F.coalesce(F.col("revenue"), zero_money())))
-    w = (Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0))
+    by_day = Window.orderBy("day")
+    spans = daily.withColumn("_next", F.lead("day").over(by_day))
+    last = F.coalesce(F.date_sub("_next", 1), F.col("day"))
+    filled = (spans.select(F.explode(F.sequence("day", last)).alias("_d"), "day", "revenue")
+              .select(F.col("_d").alias("day"),
+                      F.when(F.col("_d") == F.col("day"), F.col("revenue")).otherwise(zero_money()).alias("revenue")))
+    w = Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return filled.select("day", "revenue",
                          F.sum("revenue").over(w).cast("decimal(32,2)").alias("revenue_7d"))
 

@@ -170,8 +170,11 @@ def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table feeds both the sold lines and the delivery extract, so it is computed once."""
     i = Inputs(spark, root)
-    return sales.seller_scorecard(i.sold, i.reviews, i.extract)
+    wide = i.wide.checkpoint(eager=True)
+    from commerce_lake.operators.joins import sold_lines
+    return sales.seller_scorecard(sold_lines(wide), i.reviews, delivery.delivery_extract(wide))
 
 
 # Order lifecycle.
@@ -342,7 +345,9 @@ def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
 # Baskets.
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return baskets.product_pairs(Inputs(spark, root).sold)
+    """Each order's distinct products feed several steps, so they are computed once."""
+    items = baskets.order_products(Inputs(spark, root).sold).checkpoint(eager=True)
+    return baskets.pairs_from_items(items)
 
 
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -500,8 +505,10 @@ def delivery_days_regression(spark: SparkSession, root: str) -> DataFrame:
 # Open-ended reports.
 
 def city_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct spellings feed both the blocks and the final naming, so they are computed once."""
     i = Inputs(spark, root)
-    return fuzzy.city_name_fuzzy_match(i.raw("buyers"), i.raw("merchants"), i.raw("geo_points"))
+    spellings = fuzzy.city_spellings(i.raw("buyers"), i.raw("merchants"), i.raw("geo_points"))
+    return fuzzy.match_spellings(spellings.checkpoint(eager=True))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
