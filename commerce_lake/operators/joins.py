@@ -42,24 +42,28 @@ def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      merchants: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row per cleaned line that has an order, with product, seller and buyer attributes.
 
-    The join order is lines to orders first (the two large tables, both keyed
-    by order_id), then the dimensions. No side is forced to broadcast: buyers
-    grow with orders, so Spark chooses by measured size, and adaptive execution
-    splits a hot seller's partition if a shuffle join is picked.
+    Buyer attributes depend only on the order, so buyers are joined to the
+    orders first, at order grain; the lines (the largest table) then meet the
+    enriched orders once, keyed by order_id, and only the product and seller
+    lookups happen at line grain. No side is forced to broadcast: buyers grow
+    with orders, so Spark chooses by measured size, and adaptive execution
+    splits a hot seller's partition if a shuffle join is picked. Lookups are
+    unique per key, so a report that uses none of a lookup's columns does not
+    join it at all.
     """
-    orders = orders.select("order_id", "customer_id", "order_status", "purchased_at", "approved_at",
-                           "carrier_at", "delivered_at", "estimated_at")
+    people = buyers.select("customer_id", "buyer_uid", F.col("state").alias("buyer_state"),
+                           F.col("zip_prefix").alias("buyer_zip"))
+    orders = (orders.select("order_id", "customer_id", "order_status", "purchased_at", "approved_at",
+                            "carrier_at", "delivered_at", "estimated_at")
+              .join(people, "customer_id", "left"))
     lines = lines.select("order_id", "line_no", "product_id", "seller_id", "ship_limit_at",
                          "price", "freight")
     products = products.select("product_id", "category_en")
     sellers = merchants.select("seller_id", F.col("state").alias("seller_state"),
                                F.col("zip_prefix").alias("seller_zip"))
-    people = buyers.select("customer_id", "buyer_uid", F.col("state").alias("buyer_state"),
-                           F.col("zip_prefix").alias("buyer_zip"))
     wide = join_wide(lines, orders, ["order_id"], [
         (products, ["product_id"], ["category_en"]),
         (sellers, ["seller_id"], ["seller_state", "seller_zip"]),
-        (people, ["customer_id"], ["buyer_uid", "buyer_state", "buyer_zip"]),
     ])
     return wide.withColumn("order_month", month_key(F.col("purchased_at"))).select(*WIDE_COLUMNS)
 
