@@ -33,6 +33,8 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
         F.log1p(F.col("recency_days").cast("double")).alias("f1"),
         F.log(F.col("frequency").cast("double")).alias("f2"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f3"))
+    # The features feed the statistics and the standardisation; compute them once.
+    raw = raw.checkpoint(eager=True)
     stats = raw.agg(*[F.avg(c).alias(f"m{c}") for c in ("f1", "f2", "f3")],
                     *[F.stddev_pop(c).alias(f"s{c}") for c in ("f1", "f2", "f3")]).first()
     cols = []
@@ -66,7 +68,7 @@ def buyer_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED, refine:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    z = rfm_features(rfm).checkpoint(eager=True)
+    z = rfm_features(rfm)
     vec = VectorAssembler(inputCols=["z1", "z2", "z3"], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, models, orders, payments,
                                      recommend, reviews, sales, treatment)
@@ -336,10 +337,10 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """Heavy-hitter sellers; the line total is one scalar aggregate."""
-    sold = Inputs(spark, root).sold
-    total = sold.count()
-    return approx.approx_top_sellers(sold, total)
+    """Heavy-hitter sellers. Lines per seller are counted once; the total is their sum."""
+    counts = approx.seller_line_counts(Inputs(spark, root).sold).checkpoint(eager=True)
+    total = counts.agg(F.sum("est_lines")).first()[0] or 0
+    return counts.where(F.col("est_lines") >= F.lit(approx.HEAVY_HITTER_SHARE * total))
 
 
 # Baskets.
