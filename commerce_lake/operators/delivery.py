@@ -134,6 +134,28 @@ def freight_per_km_by_route(sold: DataFrame, centroids: DataFrame) -> DataFrame:
                  (F.sum(F.col("freight").cast("double")) / F.sum("distance_km") * 100).alias("freight_per_100km")))
 
 
+def seller_delivery_sla(wide: DataFrame) -> DataFrame:
+    """Per seller and purchase month: late hand-overs to the carrier and late deliveries.
+
+    n_handed counts lines with a carrier time; n_after_limit those handed
+    after the shipping limit. n_delivered counts on-time or late lines;
+    n_late the late ones. Shares are NULL when their base is zero.
+    """
+    ext = delivery_extract(wide, keep=("carrier_at", "ship_limit_at"))
+    handed = F.col("carrier_at").isNotNull()
+    return (ext.where(F.col("order_month").isNotNull())
+            .groupBy("seller_id", "order_month")
+            .agg(F.count_if(handed).cast("bigint").alias("n_handed"),
+                 F.count_if(handed & (F.col("carrier_at") > F.col("ship_limit_at"))).cast("bigint")
+                 .alias("n_after_limit"),
+                 F.count_if(F.col("delivery_status").isin(*DELIVERED_STATUSES)).cast("bigint").alias("n_delivered"),
+                 _count_status("late").alias("n_late"))
+            .withColumn("share_after_limit", F.try_divide(F.col("n_after_limit").cast("double"),
+                                                          F.nullif(F.col("n_handed"), F.lit(0))))
+            .withColumn("late_share", F.try_divide(F.col("n_late").cast("double"),
+                                                   F.nullif(F.col("n_delivered"), F.lit(0)))))
+
+
 def shipping_limit_compliance(wide: DataFrame) -> DataFrame:
     """Per seller: how often goods reached the carrier after the shipping deadline."""
     return (wide.where(F.col("carrier_at").isNotNull())
@@ -213,6 +235,21 @@ GROUP BY seller_state, buyer_state"""
 
 FREIGHT_PER_KM_BY_ROUTE_SQL = _freight_km_sql()
 
+SELLER_DELIVERY_SLA_SQL = f"""SELECT e.seller_id, e.order_month,
+  count(*) FILTER (WHERE w.carrier_at IS NOT NULL) AS n_handed,
+  count(*) FILTER (WHERE w.carrier_at IS NOT NULL AND w.carrier_at > w.ship_limit_at) AS n_after_limit,
+  count(*) FILTER (WHERE e.delivery_status IN ('on_time', 'late')) AS n_delivered,
+  count(*) FILTER (WHERE e.delivery_status = 'late') AS n_late,
+  CAST(count(*) FILTER (WHERE w.carrier_at IS NOT NULL AND w.carrier_at > w.ship_limit_at) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE w.carrier_at IS NOT NULL), 0) AS share_after_limit,
+  CAST(count(*) FILTER (WHERE e.delivery_status = 'late') AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE e.delivery_status IN ('on_time', 'late')), 0) AS late_share
+FROM ({DELIVERY_EXTRACT_SQL}) e
+JOIN (SELECT order_id, line_no, carrier_at, ship_limit_at FROM ({JOIN_ORDER_ITEMS_SQL}) x) w
+  ON e.order_id = w.order_id AND e.line_no = w.line_no
+WHERE e.order_month IS NOT NULL
+GROUP BY e.seller_id, e.order_month"""
+
 SHIPPING_LIMIT_COMPLIANCE_SQL = f"""SELECT seller_id, count(*) AS n_handed,
   count(*) FILTER (WHERE carrier_at > ship_limit_at) AS n_after_limit,
   CAST(count(*) FILTER (WHERE carrier_at > ship_limit_at) AS DOUBLE) / count(*) AS share_after_limit

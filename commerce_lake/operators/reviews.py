@@ -90,6 +90,21 @@ def category_review_scores(reviews: DataFrame, sold: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("share_low")))
 
 
+def review_topics_by_category(reviews: DataFrame, sold: DataFrame) -> DataFrame:
+    """Word frequencies in negative reviews (score 1 or 2) per English category of the order's lines.
+
+    Words follow `review_word_counts`. An order's review counts once for every
+    category among its lines; (order, category) pairs are made distinct first.
+    """
+    cats = (sold.where(F.col("category_en").isNotNull())
+            .select("order_id", "category_en").distinct())
+    words = (reviews.where(F.col("message").isNotNull() & F.col("score").isin(1, 2))
+             .select("order_id",
+                     F.explode(F.regexp_extract_all(F.lower(F.col("message")), F.lit(WORD), 0)).alias("word")))
+    return (words.join(cats, "order_id", "inner")
+            .groupBy("category_en", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def _sql():
     from commerce_lake.operators.treatment import CLEAN_ORDERS_SQL as o, CLEAN_REVIEWS_SQL as r
     text = f"""SELECT score, count(*) AS n_reviews, count(message) AS n_with_message,
@@ -119,8 +134,14 @@ FROM ({r}) r
 JOIN (SELECT DISTINCT order_id, category_en FROM ({SOLD_LINES_SQL}) s WHERE category_en IS NOT NULL) c
   ON r.order_id = c.order_id
 WHERE r.score IS NOT NULL GROUP BY c.category_en"""
-    return text, words, response, shared, delay, categories
+    topics = f"""SELECT c.category_en, w.word, count(*) AS n FROM (
+  SELECT order_id, unnest(regexp_extract_all(lower(message), '\\p{{L}}+')) AS word
+  FROM ({r}) r WHERE message IS NOT NULL AND score IN (1, 2)) w
+JOIN (SELECT DISTINCT order_id, category_en FROM ({SOLD_LINES_SQL}) s WHERE category_en IS NOT NULL) c
+  ON w.order_id = c.order_id
+GROUP BY 1, 2"""
+    return text, words, response, shared, delay, categories, topics
 
 
 (REVIEW_TEXT_STATS_SQL, REVIEW_WORD_COUNTS_SQL, REVIEW_RESPONSE_TIME_SQL, SHARED_REVIEW_IDS_SQL,
- REVIEW_SCORE_BY_DELAY_SQL, CATEGORY_REVIEW_SCORES_SQL) = _sql()
+ REVIEW_SCORE_BY_DELAY_SQL, CATEGORY_REVIEW_SCORES_SQL, REVIEW_TOPICS_BY_CATEGORY_SQL) = _sql()

@@ -232,6 +232,15 @@ def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
     return reviews.category_review_scores(i.reviews, i.sold)
 
 
+def review_topics_by_category(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reviews.review_topics_by_category(i.reviews, i.sold)
+
+
+def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.seller_delivery_sla(Inputs(spark, root).wide)
+
+
 def cancellation_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return orders.cancellation_rate_by_state(i.orders, i.buyers)

@@ -73,6 +73,8 @@ CASES = {
     "cancellation_rate_by_state": (jobs.cancellation_rate_by_state, orders.CANCELLATION_RATE_BY_STATE_SQL),
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, buyers.REPEAT_PURCHASE_GAPS_SQL),
     "freight_per_km_by_route": (jobs.freight_per_km_by_route, delivery.FREIGHT_PER_KM_BY_ROUTE_SQL),
+    "seller_delivery_sla": (jobs.seller_delivery_sla, delivery.SELLER_DELIVERY_SLA_SQL),
+    "review_topics_by_category": (jobs.review_topics_by_category, reviews.REVIEW_TOPICS_BY_CATEGORY_SQL),
 }
 
 
