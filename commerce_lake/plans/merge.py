@@ -69,3 +69,24 @@ def record_commits(spark: SparkSession, log_path: str, units: Sequence[str]) ->
     rows = [(u,) for u in units]
     spark.createDataFrame(rows, COMMITS_SCHEMA).write.mode("append").parquet(log_path)
 
+
+
+BASE_UNIT = "base"
+
+
+def compact_keyed(spark: SparkSession, target: str, dest: str, keys: Sequence[str],
+                  order: Sequence[Column], pick: str) -> DataFrame:
+    """Write the current content of the keyed table at `target` to `dest` as one base unit.
+
+    Readers of `dest` fold a single partition instead of one per landing unit.
+    Later units can be merged into `dest` as before: a re-run of a unit
+    already folded into the base only adds rows the base already beats or
+    equals, so the content stays the same. Nothing at `target` is removed;
+    retiring it is left to the deployment's retention.
+    """
+    from pyspark.sql import functions as F
+
+    current = read_current(spark, target, keys, order, pick)
+    (current.withColumn(UNIT, F.lit(BASE_UNIT)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(UNIT).parquet(dest))
+    return read_current(spark, dest, keys, order, pick)

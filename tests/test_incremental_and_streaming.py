@@ -113,3 +113,27 @@ def test_stream_hourly_and_daily_counts(spark):
     # Dropping late snapshots can only lower a window's count.
     joined = late.join(hourly.withColumnRenamed("n_orders", "all"), "window_start", "left")
     assert joined.where(F.col("all").isNull() | (F.col("n_orders") > F.col("all"))).count() == 0
+
+
+def test_compacted_table_keeps_content_and_takes_later_days(spark):
+    from commerce_lake.plans.merge import compact_keyed, merge_units
+
+    raw = read_table(spark, data_root("sf0.001"), "shop_orders")
+    folder = tempfile.mkdtemp(prefix="compact-")
+    norm = treatment.normalise_orders(raw)
+    days = incremental.landing_days(raw)
+    half = days[len(days) // 2]
+    early = norm.where(F.to_date("ingested_at") <= F.lit(half))
+    late = norm.where(F.to_date("ingested_at") > F.lit(half))
+    merge_units(early, f"{folder}/t", incremental.ORDER_KEYS, treatment.snapshot_order(), "min",
+                F.to_date("ingested_at"))
+    compact = compact_keyed(spark, f"{folder}/t", f"{folder}/c", incremental.ORDER_KEYS,
+                            treatment.snapshot_order(), "min")
+    _same(compact, treatment.clean_orders(raw.where(F.to_date("ingested_at") <= F.lit(half))))
+    assert spark.read.parquet(f"{folder}/c").select("load_unit").distinct().count() == 1
+    # Later days, and a re-run of an early day, merge into the compacted table as before.
+    merge_units(late, f"{folder}/c", incremental.ORDER_KEYS, treatment.snapshot_order(), "min",
+                F.to_date("ingested_at"))
+    merge_units(early.where(F.to_date("ingested_at") == F.lit(days[0])), f"{folder}/c", incremental.ORDER_KEYS,
+                treatment.snapshot_order(), "min", F.to_date("ingested_at"))
+    _same(incremental.current_orders(spark, f"{folder}/c"), treatment.clean_orders(raw))
