@@ -97,10 +97,11 @@ def write_delivery(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     columns, so each task writes few files per partition value. Rebalancing
     (unlike a plain repartition) lets adaptive execution split a partition
     value that holds a large share of the rows over several tasks. An
-    unpartitioned result is rebalanced too, so adaptive execution sizes its
-    files instead of writing one small file per upstream task.
+    unpartitioned result is written as it comes: its partitions already come
+    from the last shuffle, sized by adaptive execution, and another shuffle
+    of a large table only to resize files would cost more than it saves.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     # Static overwrite replaces every partition, whatever the session default is.
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
