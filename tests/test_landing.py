@@ -100,3 +100,20 @@ def test_generic_csv_landing_keeps_text_and_fails_on_bad_records(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_landing_rejects_a_header_that_does_not_match_the_columns(spark):
+    folder = tempfile.mkdtemp(prefix="landing-header-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("code,title\n1,x\n")
+    try:
+        read_landing(spark, folder, ["code", "name"]).collect()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    # A header-only file lands as an empty dataset.
+    empty = tempfile.mkdtemp(prefix="landing-empty-")
+    with open(os.path.join(empty, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("code,name\n")
+    assert read_landing(spark, empty, ["code", "name"]).count() == 0
