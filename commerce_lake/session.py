@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,14 +15,18 @@ def work_root(spark: SparkSession) -> str:
 
     Every executor and the driver can reach it, so lake zones, streaming
     checkpoints and cut lineage written there survive the loss of any one
-    machine. The library never invents a local fallback.
+    machine. On a cluster the setting is required. Only a session running in
+    local mode, where driver and executors share one machine, gets a scratch
+    folder of its own when the setting is missing.
     """
-    root = spark.conf.get(WORK_ROOT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(WORK_ROOT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{WORK_ROOT_CONF} is not set: name a shared folder (HDFS, object store) for working data")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{WORK_ROOT_CONF} is not set: name a shared folder (HDFS, object store) for working data")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="commerce-lake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

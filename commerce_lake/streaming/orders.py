@@ -24,36 +24,37 @@ MOVES_SCHEMA = "order_status string, delta long"
 WINNER_STATE_SCHEMA = "neg_ingested long, neg_rank int, order_status string"
 
 
-def _status_moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: keep the winning snapshot in state and emit the status it moves from and to.
+def status_totals(snapshots: DataFrame) -> DataFrame:
+    """Streaming totals of orders per current status; a later winning snapshot moves its order.
 
-    The winner is the least (negated ingestion time, negated lifecycle rank,
-    status text), the same rule as the cleaned orders table.
+    The per-order state function is defined here, so Spark ships it to the
+    Python workers by value and they need nothing installed beyond pandas.
     """
-    best = tuple(state.get) if state.exists else None
-    old_status = best[2] if best else None
-    for pdf in batches:
-        top = pdf.sort_values(["neg_ingested", "neg_rank", "order_status"]).iloc[0]
-        cand = (int(top["neg_ingested"]), int(top["neg_rank"]), str(top["order_status"]))
-        if best is None or cand < best:
-            best = cand
-    state.update(best)
-    rows = []
-    if best[2] != old_status:
-        if old_status is not None:
-            rows.append((old_status, -1))
-        rows.append((best[2], 1))
-    yield pd.DataFrame(rows, columns=["order_status", "delta"])
-
+    def status_moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Keep the winning snapshot in state and emit the status the order moves from and to.
+        # The winner is the least (negated ingestion time, negated lifecycle rank, status text),
+        # the same rule as the cleaned orders table.
+        best = tuple(state.get) if state.exists else None
+        old_status = best[2] if best else None
+        for pdf in batches:
+            top = pdf.sort_values(["neg_ingested", "neg_rank", "order_status"]).iloc[0]
+            cand = (int(top["neg_ingested"]), int(top["neg_rank"]), str(top["order_status"]))
+            if best is None or cand < best:
+                best = cand
+        state.update(best)
+        rows = []
+        if best[2] != old_status:
+            if old_status is not None:
+                rows.append((old_status, -1))
+            rows.append((best[2], 1))
+        yield pd.DataFrame(rows, columns=["order_status", "delta"])
 
-def status_totals(snapshots: DataFrame) -> DataFrame:
-    """Streaming totals of orders per current status; a later winning snapshot moves its order."""
     keyed = normalise_orders(snapshots).select(
         "order_id", "order_status",
         (-epoch_micros(F.col("ingested_at"))).alias("neg_ingested"),
         (-status_rank(F.col("order_status"))).cast("int").alias("neg_rank"))
     moves = keyed.groupBy("order_id").applyInPandasWithState(
-        _status_moves, MOVES_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        status_moves, MOVES_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return moves.groupBy("order_status").agg(F.sum("delta").alias("n_orders"))
 
 
