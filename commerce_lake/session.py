@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_ROOT_CONF = "spark.checkpoint.dir"
 
@@ -38,3 +38,13 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """
     base = f"{work_root(spark)}/commerce_lake/{job}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and read back from the shared working folder, which cuts its lineage.
+
+    Asking for the working folder first gives local sessions their scratch
+    folder when none is configured.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
