@@ -15,7 +15,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,12 +23,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.llm.words import made_once
+from commerce_lake.llm.words import made_once, text_slices
 
 #: The split pattern of the byte-level vocabularies: each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 500_000
-MAX_PIECES = 500_000
+MAX_STATES = 200_000
+MAX_PIECES = 250_000
 DECODE_IDS = 4096
 
 
@@ -60,14 +60,14 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.open = {token[:end] for token in ranks for end in range(1, len(token))}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
         self.clear()
 
     def clear(self) -> None:
-        """Forgets all states but the first."""
+        """Forgets all states but the first, and which tokens fit."""
         first = ((b"", None),)
         self.states, self.numbers = [first], {first: 0}
         self.arcs: list[dict[int, Arc]] = [{}]
+        self.fits: dict[tuple[int, int], bool] = {}
 
     def edge(self, token: int, right: bool) -> list[tuple[bytes, float]]:
         """Pieces that stand at one edge of a token while it is merged, each with the rank of the merge that ends it."""
@@ -184,9 +184,9 @@ def encoded(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, split = made_once(shared, PackedPieces), regex.compile(pattern)
-        for batch in batches:
-            ids = [b"".join(map(pieces.__getitem__, split.findall(text.as_py() or ""))) for text in batch.column("text")]
-            yield batch.append_column("token_ids", pa.array(ids, pa.binary()))
+        for part in chain.from_iterable(map(text_slices, batches)):
+            ids = [b"".join(map(pieces.__getitem__, split.findall(text.as_py() or ""))) for text in part.column("text")]
+            yield part.append_column("token_ids", pa.array(ids, pa.binary()))
 
     return documents.mapInArrow(encode, documents.withColumn("token_ids", F.lit(b"")).schema)
 
