@@ -77,12 +77,18 @@ def _extended(length: int, seed: int):
                 for row in range(part.num_rows):
                     own = slice(windows.offsets[row], windows.offsets[row + 1])
                     keep[own] = np.isin(anchor[own].view(np.int64), shared[row].values.to_numpy())
-                owner = np.repeat(np.arange(part.num_rows), np.diff(windows.offsets))[keep]
+                at = np.flatnonzero(keep)
+                # A word said over and over makes equal windows in a row; they go as one.
+                new = np.ones(len(at), bool)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(windows.offsets))[at]
+                new[1:] = (np.diff(windows.hashes[at]) != 0) | (np.diff(at) > 1) | (np.diff(owner) > 0)
+                runs = np.diff(np.append(np.flatnonzero(new), len(at)))
+                at, owner = at[new], owner[new]
+                starts = at - windows.offsets[owner]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(windows.hashes[keep].view(np.int64)),
-                     pa.array(part.column("doc_id").to_numpy()[owner]),
-                     pa.array((np.flatnonzero(keep) - windows.offsets[owner]).astype(np.int32))],
-                    ["window", "doc_id", "start"])
+                    [pa.array(windows.hashes[at].view(np.int64)), pa.array(part.column("doc_id").to_numpy()[owner]),
+                     pa.array(starts.astype(np.int32)), pa.array((starts + runs - 1 + length).astype(np.int32))],
+                    ["window", "doc_id", "start", "end"])
     return extended
 
 
@@ -90,7 +96,20 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that also stand in a document with a smaller id; rows come sorted by window and id."""
     for batch, first in first_of_key(batches, "window", "doc_id"):
         later = pa.array(batch.column("doc_id").to_numpy() != first)
-        yield batch.select(["doc_id", "start"]).filter(later)
+        yield batch.select(["doc_id", "start", "end"]).filter(later)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins overlapping and touching ranges of each document."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in batches:
+        passages = []
+        for ranges in batch.column("ranges"):
+            starts, ends = (np.sort(ranges.values.field(side).to_numpy()) for side in ("start", "end"))
+            cut = np.flatnonzero(starts[1:] > ends[:-1])
+            passages.append([{"start": start, "end": end} for start, end in
+                             zip(starts[np.append(0, cut + 1)].tolist(), ends[np.append(cut, -1)].tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(passages, kind)], ["doc_id", "passages"])
 
 
 def repeated_passages(documents: DataFrame, length: int = 50, seed: int = SEED_WORDS) -> DataFrame:
@@ -114,25 +133,11 @@ def repeated_passages(documents: DataFrame, length: int = 50, seed: int = SEED_W
         .mapInArrow(_shared_anchors, "doc_id long, anchor long")
         .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     windows = texts.join(shared, "doc_id").mapInArrow(
-        _extended(length, seed), "window long, doc_id long, start int")
-    starts = (windows.repartition("window").sortWithinPartitions("window", "doc_id")
-              .mapInArrow(_seen_before, "doc_id long, start int")
-              .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    return starts.mapInArrow(_merged(length), "doc_id long, passages array<struct<start: int, end: int>>")
-
-
-def _merged(length: int):
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passages = []
-            for starts in batch.column("starts"):
-                at = np.sort(starts.values.to_numpy())
-                cut = np.flatnonzero(np.diff(at) > length)
-                passages.append([{"start": a, "end": b + length} for a, b in
-                                 zip(at[np.append(0, cut + 1)].tolist(), at[np.append(cut, -1)].tolist())])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(passages, kind)], ["doc_id", "passages"])
-    return merged
+        _extended(length, seed), "window long, doc_id long, start int, end int")
+    ranges = (windows.repartition("window").sortWithinPartitions("window", "doc_id")
+              .mapInArrow(_seen_before, "doc_id long, start int, end int")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    return ranges.mapInArrow(_merged, "doc_id long, passages array<struct<start: int, end: int>>")
 
 
 def _without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
