@@ -76,8 +76,9 @@ def normalise_state(c: Column) -> Column:
 
 
 def pad_zip(c: Column, width: int = 5) -> Column:
-    """Restore leading zeros lost by spreadsheet exports."""
-    return F.lpad(strip_edges(c), width, "0")
+    """Restore leading zeros lost by spreadsheet exports; longer codes stay whole."""
+    code = strip_edges(c)
+    return F.when(F.length(code) < width, F.lpad(code, width, "0")).otherwise(code)
 
 
 def normalise_status(c: Column) -> Column:

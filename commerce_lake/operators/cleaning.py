@@ -106,9 +106,9 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None,
     if latest_by is not None:
         # Greatest latest_by per key; a non-NULL value beats NULL.
         newest = F.struct(F.col(latest_by).isNotNull().alias("known"), F.col(latest_by).alias("value"))
-        best = df.groupBy(*keys).agg(F.max(newest).alias("_best"))
-        df = (df.join(best, list(keys), "inner")
-                .where(F.col("_best").eqNullSafe(newest)).select(*cols))
+        best = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(newest).alias("_best"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+        df = df.join(best, same_key, "inner").where(F.col("_best").eqNullSafe(newest)).select(*cols)
     # Smallest remaining columns, NULLs last: each column contributes (is NULL, value) to a min.
     fields = []
     for c in rest:

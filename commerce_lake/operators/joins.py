@@ -47,7 +47,8 @@ def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
     enriched orders once, keyed by order_id, and only the product and seller
     lookups happen at line grain. No side is forced to broadcast: buyers grow
     with orders, so Spark chooses by measured size, and adaptive execution
-    splits a hot seller's partition if a shuffle join is picked. Lookups are
+    splits a hot seller's partition if a shuffle join is picked and merchants
+    come without an aggregate of their own. Lookups are
     unique per key, so a report that uses none of a lookup's columns does not
     join it at all.
     """
@@ -70,7 +71,7 @@ def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
 def sold_lines(wide: DataFrame) -> DataFrame:
     """Rows of the wide table whose order was neither canceled nor unavailable."""
-    return wide.where(~F.col("order_status").isin(*UNSOLD_STATUSES))
+    return wide.where(F.col("order_status").isNull() | ~F.col("order_status").isin(*UNSOLD_STATUSES))
 
 
 def _wide_sql() -> str:
@@ -90,4 +91,4 @@ LEFT JOIN ({t.CLEAN_BUYERS_SQL}) b ON o.customer_id = b.customer_id"""
 # Reference SQL (DuckDB): the wide table and the sold lines, over the raw tables.
 JOIN_ORDER_ITEMS_SQL = _wide_sql()
 SOLD_LINES_SQL = f"""SELECT * FROM ({JOIN_ORDER_ITEMS_SQL}) w
-WHERE order_status NOT IN ('canceled', 'unavailable')"""
+WHERE order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable')"""

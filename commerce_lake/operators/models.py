@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.session import checkpointed
+
 log = logging.getLogger(__name__)
 
 # Number of buyer segments.
@@ -34,7 +36,7 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
         F.log(F.col("frequency").cast("double")).alias("f2"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f3"))
     # The features feed the statistics and the standardisation; compute them once.
-    raw = raw.checkpoint(eager=True)
+    raw = checkpointed(raw)
     stats = raw.agg(*[F.avg(c).alias(f"m{c}") for c in ("f1", "f2", "f3")],
                     *[F.stddev_pop(c).alias(f"s{c}") for c in ("f1", "f2", "f3")]).first()
     cols = []
@@ -124,7 +126,7 @@ def review_classifier(reviews: DataFrame, model_path: str) -> tuple[DataFrame, E
     from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
     from pyspark.ml.functions import vector_to_array
 
-    rows = review_training_rows(reviews).checkpoint(eager=True)
+    rows = checkpointed(review_training_rows(reviews))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="message", outputCol="words", pattern=r"\p{L}+", gaps=False,
@@ -190,7 +192,7 @@ def delivery_regression(rows: DataFrame, model_path: str) -> tuple[DataFrame, Ev
     from pyspark.ml.regression import GBTRegressor
 
     flags = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_FEATURES]
-    data = rows.select("*", *flags).checkpoint(eager=True)
+    data = checkpointed(rows.select("*", *flags))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     imputed = [f"{c}_filled" for c in NUMERIC_FEATURES]
     pipeline = Pipeline(stages=[

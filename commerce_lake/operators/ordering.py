@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_lake.session import checkpointed
+
 
 def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
                        rank_col: str = "rank", cum_col: str = "cum", total_col: str = "total",
@@ -26,9 +28,8 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part").orderBy(*order)
     local = (ranged.withColumn("_rn", F.row_number().over(local_w))
              .withColumn("_cum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, 0))))
@@ -62,9 +63,8 @@ def previous_in_order(df: DataFrame, group: str, order: Sequence[Column], value:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group).asc(), *order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                          .withColumn("_part", F.spark_partition_id()))
     w = Window.partitionBy("_part").orderBy(*keys)
     local = (ranged.withColumn("_rn", F.row_number().over(w))
              .withColumn("_lag", F.lag(value).over(w))

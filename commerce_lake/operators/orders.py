@@ -40,13 +40,12 @@ def status_transitions(raw_orders: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive snapshots of one order.
 
     Snapshots are ordered by ingestion time, then lifecycle rank, then status
-    text (then the remaining columns, which only orders equal statuses). The
-    previous snapshot is found with a range-partitioned lag, so an order with
-    very many snapshots is spread over several tasks.
+    text. The previous snapshot is found with a range-partitioned lag, so an
+    order with very many snapshots is spread over several tasks.
     """
-    snaps = normalise_orders(raw_orders).distinct().withColumn("_rank", status_rank(F.col("order_status")))
-    order = [F.col(c).asc() for c in ("ingested_at", "_rank", "order_status", "customer_id", "purchased_at",
-                                       "approved_at", "carrier_at", "delivered_at", "estimated_at")]
+    snaps = (normalise_orders(raw_orders).select("order_id", "ingested_at", "order_status").distinct()
+             .withColumn("_rank", status_rank(F.col("order_status"))))
+    order = [F.col(c).asc() for c in ("ingested_at", "_rank", "order_status")]
     with_prev = previous_in_order(snaps, "order_id", order, "order_status", "from_status")
     return (with_prev
             .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("order_status")))

@@ -35,9 +35,10 @@ def billed_amount() -> F.Column:
 def seller_sales(sold: DataFrame, by: tuple[str, ...] = ("seller_id",)) -> DataFrame:
     """Orders, lines, revenue and freight per seller (or any other grouping `by`) over all sold lines.
 
-    Grouped by seller, the seller's state comes along (one per seller).
+    Grouped by seller, the seller's state comes along if the lines have it (one per seller).
     """
-    attrs = [F.max("seller_state").alias("seller_state")] if tuple(by) == ("seller_id",) else []
+    with_state = tuple(by) == ("seller_id",) and "seller_state" in sold.columns
+    attrs = [F.max("seller_state").alias("seller_state")] if with_state else []
     return sold.groupBy(*by).agg(
         *attrs,
         F.count_distinct("order_id").alias("n_orders"),

@@ -98,8 +98,12 @@ def clean_buyers(buyers: DataFrame) -> DataFrame:
 
 
 def clean_merchants(merchants: DataFrame) -> DataFrame:
-    """Merchants, one per seller_id, with zip prefixes restored and city / state text normalised."""
-    raw = one_per_key(merchants.select("seller_id", "zip_prefix", "city", "state"), "seller_id")
+    """Merchants with zip prefixes restored and city / state text normalised.
+
+    Merchants arrive with one row per seller_id. No aggregate enforces it, since
+    one between the shuffle and a join would keep Spark from splitting a hot seller.
+    """
+    raw = merchants.select("seller_id", "zip_prefix", "city", "state")
     return raw.withColumns(_clean_place(raw))
 
 
@@ -177,7 +181,8 @@ def _state_sql(col: str) -> str:
 
 
 def _zip_sql(col: str) -> str:
-    return f"lpad(regexp_replace({col}, {_EDGE}, '', 'g'), 5, '0')"
+    code = f"regexp_replace({col}, {_EDGE}, '', 'g')"
+    return f"lpad({code}, greatest(5, length({code}))::INTEGER, '0')"
 
 
 STATUS_RANK_SQL = """CASE order_status WHEN 'created' THEN 1 WHEN 'approved' THEN 2

@@ -5,7 +5,8 @@ Each day becomes its own partition of the keyed table (see
 `commerce_lake.plans.merge`), and after the write its day is appended to a
 commit log. A restart reads the log and resumes after the last committed
 day; re-running a committed day rewrites the same partition with the same
-rows and changes nothing.
+rows and changes nothing. The newest landing day may still receive rows, so it
+is loaded by every run and logged only once a later day has landed.
 
 A daily run commits one day. A backfill may write several consecutive days
 per Spark job (`days_per_commit`); each day is still its own partition and
@@ -54,7 +55,8 @@ def load_by_day(spark: SparkSession, source: DataFrame, target: str, log: str,
     """
     done = committed_units(spark, log)
     last = max(done) if done else None
-    pending = [d for d in landing_days(source, ts_col) if last is None or d.isoformat() > last]
+    days = landing_days(source, ts_col)
+    pending = [d for d in days if last is None or d.isoformat() > last]
     commits = 0
     for i in range(0, len(pending), days_per_commit):
         if stop_after is not None and commits >= stop_after:
@@ -62,7 +64,9 @@ def load_by_day(spark: SparkSession, source: DataFrame, target: str, log: str,
         group = pending[i:i + days_per_commit]
         rows = days_rows(source, group[0], group[-1], ts_col)
         merge_units(rows, target, keys, order, pick, F.to_date(ts_col))
-        record_commits(spark, log, [d.isoformat() for d in group])
+        complete = [d.isoformat() for d in group if d != days[-1]]
+        if complete:
+            record_commits(spark, log, complete)
         commits += 1
     return commits
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, models, orders, payments,
                                      recommend, reviews, sales, treatment)
+from commerce_lake.operators.joins import sold_lines
 from commerce_lake.sources import payments as landing_payments
 from commerce_lake.plans import incremental, publish, stages
 from commerce_lake.plans.inputs import Inputs
 from commerce_lake.sources.catalog import query_delivered, register_table
-from commerce_lake.session import job_folder
+from commerce_lake.session import checkpointed, job_folder
 from commerce_lake.sources.lake import Lake, write_delivery
 
 
@@ -113,7 +114,13 @@ def shipping_limit_compliance(spark: SparkSession, root: str) -> DataFrame:
 # Seller and revenue reports.
 
 def seller_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(spark, sales.seller_sales(Inputs(spark, root).sold), "delivery", "seller_sales")
+    """Lines are summed per seller before sellers are looked up, so a hot seller is reduced in every task."""
+    i = Inputs(spark, root)
+    sold = sold_lines(i.lines.join(i.orders.select("order_id", "order_status"), "order_id"))
+    states = i.merchants.select("seller_id", F.col("state").alias("seller_state"))
+    totals = sales.seller_sales(sold).join(states, "seller_id", "left")
+    return _publish(spark, totals.select("seller_id", "seller_state", "n_orders", "n_lines", "revenue", "freight"),
+                    "delivery", "seller_sales")
 
 
 def monthly_gmv(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +180,8 @@ def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The wide table feeds both the sold lines and the delivery extract, so it is computed once."""
     i = Inputs(spark, root)
-    wide = i.wide.checkpoint(eager=True)
-    from commerce_lake.operators.joins import sold_lines
+    wide = checkpointed(i.wide.select("order_id", "line_no", "seller_id", "seller_state", "buyer_state", "order_month",
+                                      "order_status", "purchased_at", "delivered_at", "estimated_at", "price", "freight"))
     return sales.seller_scorecard(sold_lines(wide), i.reviews, delivery.delivery_extract(wide))
 
 
@@ -279,7 +286,7 @@ def land_payment_records(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = Inputs(spark, root).raw("payment_records")
     # Every record is parsed once; the audit, the quarantine and the payments read the parse.
-    parsed = landing_payments.parse_records(raw).checkpoint(eager=True)
+    parsed = checkpointed(landing_payments.parse_records(raw))
     audit = _publish(spark, landing_payments.audit_from_parsed(parsed), "quarantine", "payment_file_audit")
     flagged = landing_payments.files_without_header(audit).count()
     if flagged:
@@ -325,8 +332,10 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Eight reference checks. The cleaned datasets each feed several checks, so they
     are computed once and checkpointed to the shared folder before the checks run."""
     i = Inputs(spark, root)
-    orders_, lines_, reviews_, paid = (df.checkpoint(eager=True)
-                                       for df in (i.orders, i.lines, i.reviews, i.payments))
+    orders_, lines_, reviews_, paid = map(checkpointed, (
+        i.orders.select("order_id", "customer_id", "order_status", "purchased_at"),
+        i.lines.select("order_id", "product_id", "seller_id"),
+        i.reviews.select("order_id"), i.payments.select("order_id")))
     return payments.integrity_report(orders_, lines_, reviews_, paid, i.raw("buyers"),
                                      i.raw("products"), i.raw("merchants"))
 
@@ -347,7 +356,7 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter sellers. Lines per seller are counted once; the total is their sum."""
-    counts = approx.seller_line_counts(Inputs(spark, root).sold).checkpoint(eager=True)
+    counts = checkpointed(approx.seller_line_counts(Inputs(spark, root).sold))
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(approx.HEAVY_HITTER_SHARE * total))
 
@@ -356,12 +365,12 @@ def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each order's distinct products feed several steps, so they are computed once."""
-    items = baskets.order_products(Inputs(spark, root).sold).checkpoint(eager=True)
+    items = checkpointed(baskets.order_products(Inputs(spark, root).sold))
     return baskets.pairs_from_items(items)
 
 
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
-    b = baskets.category_baskets(Inputs(spark, root).sold).checkpoint(eager=True)
+    b = checkpointed(baskets.category_baskets(Inputs(spark, root).sold))
     return baskets.frequent_category_sets(b, b.count())
 
 
@@ -518,7 +527,7 @@ def city_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     """The distinct spellings feed both the blocks and the final naming, so they are computed once."""
     i = Inputs(spark, root)
     spellings = fuzzy.city_spellings(i.raw("buyers"), i.raw("merchants"), i.raw("geo_points"))
-    return fuzzy.match_spellings(spellings.checkpoint(eager=True))
+    return fuzzy.match_spellings(checkpointed(spellings))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def merge_units(incoming: DataFrame, target: str, keys: Sequence[str], order: Se
     cols = incoming.columns
     tagged = incoming.withColumn(UNIT, unit.cast("string"))
     winners = winner_per_key(tagged, [*keys, UNIT], order, pick).select(*cols, UNIT)
-    (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (winners.hint("rebalance", UNIT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(UNIT).parquet(target))
 
 

@@ -54,12 +54,12 @@ def read_landing(spark: SparkSession, path: str, columns: Sequence[str] | None =
     Quotes are doubled inside quoted fields (RFC 4180). `columns`, when given,
     is the expected header: the files are read with that declared all-text
     schema and Spark checks the header against it. A malformed record fails the
-    read. `multiline` makes each file unsplittable, so enable it only for
+    read, also when a query needs none of the malformed columns. `multiline` makes each file unsplittable, so enable it only for
     datasets whose text fields hold line breaks.
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
               .option("quote", '"').option("escape", '"').option("multiLine", multiline)
-              .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+              .option("mode", "FAILFAST").option("columnPruning", False).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if columns is not None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -121,6 +121,6 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int)
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"table {table} is not external; refusing to replace it")
         spark.sql(f"DROP TABLE {table}")
-    (df.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key)
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key)
      .saveAsTable(table))
     return spark.table(table)

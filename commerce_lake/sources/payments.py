@@ -24,8 +24,11 @@ BOM = "\ufeff"
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments",
                    "payment_value"]
 
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so a field of any length is matched without backtracking into it.
+FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 FIVE_FIELDS = rf"^({FIELD}),({FIELD}),({FIELD}),({FIELD}),({FIELD})$"
+# The same five fields for DuckDB, whose patterns never backtrack and have no possessive form.
+FIVE_FIELDS_SQL = FIVE_FIELDS.replace("++", "+").replace("*+", "*")
 INTEGER = r"^-?[0-9]+$"
 # White space trimmed from both ends of a field: space, tab, carriage return, line feed.
 EDGE_CHARS = " \t\r\n"
@@ -147,11 +150,11 @@ def files_without_header(audit: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) over the raw payment_records view.
 PARSED_PAYMENTS_SQL = f"""WITH r AS (
   SELECT file, row_no, record,
-    regexp_full_match(record, '{FIVE_FIELDS}') AS five,
+    regexp_full_match(record, '{FIVE_FIELDS_SQL}') AS five,
     (CASE WHEN starts_with(record, chr(65279)) THEN substr(record, 2) ELSE record END) = '{HEADER}' AS is_header
   FROM payment_records),
 f AS (
-  SELECT *, {', '.join(f"CASE WHEN five THEN regexp_extract(record, '{FIVE_FIELDS}', {i}) END AS r{i}" for i in range(1, 6))}
+  SELECT *, {', '.join(f"CASE WHEN five THEN regexp_extract(record, '{FIVE_FIELDS_SQL}', {i}) END AS r{i}" for i in range(1, 6))}
   FROM r),
 u AS (
   SELECT *, {', '.join(f"regexp_replace(CASE WHEN starts_with(r{i}, '\"') THEN replace(substr(r{i}, 2, length(r{i}) - 2), '\"\"', '\"') ELSE r{i} END, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS v{i}" for i in range(1, 6))}

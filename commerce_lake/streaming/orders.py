@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from commerce_lake.functions.lifecycle import status_rank
-from commerce_lake.functions.time import as_instant, as_wall_clock, epoch_micros
+from commerce_lake.functions.time import as_instant, as_wall_clock
 from commerce_lake.operators.treatment import ORDER_COLUMNS, normalise_orders, snapshot_order
 from commerce_lake.plans.merge import merge_units, read_current
 from commerce_lake.sources.tables import SHOP_ORDERS
@@ -20,54 +15,6 @@ from commerce_lake.streaming.sinks import changelog_writer, landing_stream, late
 LATE_WATERMARK = "2 days"
 WINDOW = "1 hour"
 
-MOVES_SCHEMA = "order_status string, delta long"
-WINNER_STATE_SCHEMA = "neg_ingested long, neg_rank int, order_status string"
-
-
-def status_totals(snapshots: DataFrame) -> DataFrame:
-    """Streaming totals of orders per current status; a later winning snapshot moves its order.
-
-    The per-order state function is defined here, so Spark ships it to the
-    Python workers by value and they need nothing installed beyond pandas.
-    """
-    def status_moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Keep the winning snapshot in state and emit the status the order moves from and to.
-        # The winner is the least (negated ingestion time, negated lifecycle rank, status text),
-        # the same rule as the cleaned orders table.
-        best = tuple(state.get) if state.exists else None
-        old_status = best[2] if best else None
-        for pdf in batches:
-            top = pdf.sort_values(["neg_ingested", "neg_rank", "order_status"]).iloc[0]
-            cand = (int(top["neg_ingested"]), int(top["neg_rank"]), str(top["order_status"]))
-            if best is None or cand < best:
-                best = cand
-        state.update(best)
-        rows = []
-        if best[2] != old_status:
-            if old_status is not None:
-                rows.append((old_status, -1))
-            rows.append((best[2], 1))
-        yield pd.DataFrame(rows, columns=["order_status", "delta"])
-
-    keyed = normalise_orders(snapshots).select(
-        "order_id", "order_status",
-        (-epoch_micros(F.col("ingested_at"))).alias("neg_ingested"),
-        (-status_rank(F.col("order_status"))).cast("int").alias("neg_rank"))
-    moves = keyed.groupBy("order_id").applyInPandasWithState(
-        status_moves, MOVES_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return moves.groupBy("order_status").agg(F.sum("delta").alias("n_orders"))
-
-
-def stream_status_counts(spark: SparkSession, landing: str, checkpoint: str, result: str,
-                         max_files_per_trigger: int | None = None,
-                         state_partitions: int | None = None) -> DataFrame:
-    """Run the status totals over the landed snapshots; return orders per current status."""
-    stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
-    run_available(status_totals(stream), checkpoint, changelog_writer(result),
-                  state_partitions=state_partitions)
-    return (latest_per_key(spark, result, ["order_status"])
-            .where(F.col("n_orders") > 0).select("order_status", F.col("n_orders").cast("bigint")))
-
 
 def _purchases(snapshots: DataFrame) -> DataFrame:
     return (normalise_orders(snapshots).where(F.col("purchased_at").isNotNull())
@@ -129,3 +76,11 @@ def stream_upsert_orders(spark: SparkSession, landing: str, checkpoint: str, tar
     stream = landing_stream(spark, landing, SHOP_ORDERS, max_files_per_trigger)
     run_available(stream, checkpoint, merge, output_mode="append", state_partitions=state_partitions)
     return read_current(spark, target, ["order_id"], snapshot_order(), "min").select(*ORDER_COLUMNS)
+
+
+def stream_status_counts(spark: SparkSession, landing: str, checkpoint: str, target: str,
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
+    """Merge the landed snapshots into the keyed orders table; return orders per current status."""
+    current = stream_upsert_orders(spark, landing, checkpoint, target, max_files_per_trigger, state_partitions)
+    return current.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))

@@ -12,7 +12,7 @@ from commerce_lake.operators import approx, baskets, fuzzy, models, recommend
 from commerce_lake.operators.ordering import ranked_running_sum
 from commerce_lake.plans import jobs
 from commerce_lake.plans.inputs import Inputs
-from conftest import data_root
+from comparison import data_root
 
 
 def _rank_ok(values, v, q, slack=0.01):

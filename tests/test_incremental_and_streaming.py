@@ -10,7 +10,7 @@ from commerce_lake.operators import treatment
 from commerce_lake.plans import incremental
 from commerce_lake.sources.tables import read_table
 from commerce_lake.streaming import lines_reviews, orders
-from conftest import data_root, rows_equal
+from comparison import data_root, rows_equal
 
 
 def _rows(df):

@@ -8,7 +8,7 @@ from commerce_lake.operators import (baskets, buyers, delivery, joins, orders, p
                                      treatment)
 from commerce_lake.plans import jobs
 from commerce_lake.sources import payments as landing
-from conftest import assert_same, data_root
+from comparison import assert_same, data_root
 
 CASES = {
     "clean_orders": (jobs.clean_orders, treatment.CLEAN_ORDERS_SQL),
