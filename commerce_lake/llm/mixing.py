@@ -66,15 +66,15 @@ def mixed_documents(documents: DataFrame, weights: DataFrame, share: float = 1.5
     of sources without a weight are not read. The mixture has `share` times the
     words of all documents, as far as `max_epochs` readings of each source allow.
 
-    Returns one row per input row: doc_id, key (a hash of doc_id and text), size
-    in words, source_size, target (words wanted from the source) and times. A
+    Returns one row per input row: doc_id, key (a hash of doc_id, text and source),
+    size in words, source_size, target (words wanted from the source) and times. A
     source comes as near to its target as its documents fit: what is missing is
     less than the smallest document left out in the last round. Texts without
     words have size 0 and are read as often as the whole repetitions of their
     source. The same rows and seed give the same mixture.
     """
     sized = checkpointed(documents.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("source").alias("source_key"),
+        "doc_id", F.xxhash64("doc_id", "text", "source").alias("key"), F.xxhash64("source").alias("source_key"),
         n_words("text").alias("size"))
         .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 52)) / float(1 << 52))
         .withColumn("row", F.monotonically_increasing_id()))
@@ -111,11 +111,14 @@ def repeated_weights(documents: DataFrame, weights: list[int]) -> DataFrame:
 
 def mixture(documents: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: int = 2,
             seed: int = 0) -> DataFrame:
-    """The documents of the mixture with all their columns, each as many times as it is read."""
+    """The documents of the mixture with all their columns, each as many times as it is read.
+
+    Rows with equal doc_id, text and source are read equally often, rounded up.
+    """
     taken = (mixed_documents(documents, weights, share, max_epochs, seed).where("times > 0")
              .select(F.col("key").alias("mixture_key"), F.col("times").alias("mixture_times"))
              .groupBy("mixture_key").agg(F.sum("mixture_times").alias("mixture_times"), F.count("*").alias("mixture_rows")))
-    key = F.xxhash64(documents["doc_id"], documents["text"])
+    key = F.xxhash64(documents["doc_id"], documents["text"], documents["source"])
     return (documents.join(taken, key == F.col("mixture_key"))
             .withColumn("mixture_copy", F.explode(F.sequence(
                 F.lit(1), F.ceil(F.col("mixture_times") / F.col("mixture_rows")).cast("int"))))
