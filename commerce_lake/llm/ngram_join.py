@@ -7,6 +7,8 @@ documents share. Three steps keep it small while no link is lost:
 1. The columns are hashed into blocks, more of them than the n-grams in which two
    linked documents of that size can differ. Linked documents agree on at least
    one whole block, so only documents that share the content of a block can link.
+   Linked documents agree on more blocks than needed, so the most frequent ones
+   are left out.
 2. Documents connected by such shared blocks are brought together once, by
    their text. Very large sets are cut into parts, and each pair of parts is a
    task of its own.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.llm import words
@@ -61,13 +63,18 @@ def _size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, n
     return lower, differences, blocks.astype(np.int64)
 
 
-def block_keys(sets: words.Words, percent: int) -> words.Words:
-    """Keys of each set's column blocks; two sets that link have a key in common.
+def block_keys(sets: words.Words, percent: int) -> tuple[words.Words, np.ndarray]:
+    """Keys of each set's column blocks; two sets that link have keys in common.
 
     A set is cut up for its own size class, and for the next one if a larger set
     from there can still link with it. Linked sets differ in fewer blocks than
     either has filled, so they agree on a filled one. A set with too few filled
     blocks for that shows its empty ones as well.
+
+    The lowest bit of a key tells its size class from the neighbouring ones. For
+    each value of that bit, the second result says how many of a set's keys may be
+    left out: linked sets agree on more than that, so if each leaves out its most
+    frequent keys, by one order for all, they still have one in common.
     """
     sizes = np.diff(sets.offsets)
     lower, differences, blocks = _size_classes(2 * int(sizes.max(initial=0)), percent)
@@ -87,9 +94,13 @@ def block_keys(sets: words.Words, percent: int) -> words.Words:
     n_filled = np.bincount(row[filled], minlength=len(rows))
     shown = filled | (n_filled <= differences[classes])[row]
     place = (classes[row].astype(np.uint64) << np.uint64(32)) + (np.arange(starts[-1]) - starts[row]).astype(np.uint64)
-    keys, owner = words.mixed(content + words.mixed(place + np.uint64(1)))[shown], rows[row[shown]]
+    parity = classes & 1
+    spare = np.zeros((len(sizes), 2), np.int64)
+    spare[rows, parity] = np.maximum(n_filled - differences[classes] - 1, 0)
+    keys = words.mixed(content + words.mixed(place + np.uint64(1))) & ~np.uint64(1) | parity[row].astype(np.uint64)
+    keys, owner = keys[shown], rows[row[shown]]
     order = np.argsort(owner, kind="stable")
-    return words.Words(keys[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)))
+    return words.Words(keys[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))), spare
 
 
 def _ngram_sets(texts: pa.Array, size: int) -> words.Words:
@@ -101,11 +112,12 @@ def _profiles(size: int, percent: int):
         for batch in batches:
             for part in words.text_slices(batch):
                 sets = _ngram_sets(part.column("text"), size)
+                keys, spare = block_keys(sets, percent)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(sets.offsets)),
                      pa.array(words.digests_of(sets).view(np.int64)),
-                     words.arrow_lists(block_keys(sets, percent))],
-                    ["doc_id", "n_ngrams", "digest", "keys"])
+                     words.arrow_lists(keys), pa.array(spare[:, 0]), pa.array(spare[:, 1])],
+                    ["doc_id", "n_ngrams", "digest", "keys", "spare_even", "spare_odd"])
     return profile
 
 
@@ -184,25 +196,34 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     texts = documents.select("doc_id", "text")
     profiles = checkpointed(texts.mapInArrow(
-        _profiles(size, percent), "doc_id long, n_ngrams long, digest long, keys array<long>"))
+        _profiles(size, percent), "doc_id long, n_ngrams long, digest long, keys array<long>, "
+                                    "spare_even long, spare_odd long"))
     # Equal sets are represented by their smallest document from here on.
     unique = checkpointed(profiles.where("n_ngrams > 0").groupBy("digest")
                           .agg(F.min("doc_id").alias("doc_id"), F.max("n_ngrams").alias("n_ngrams"))
                           .where("doc_id is not null"))
-    keys = (profiles.join(unique.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
-            .select("doc_id", F.explode("keys").alias("key")))
+    sets = profiles.join(unique.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
+    odd = F.col("key").bitwiseAND(F.lit(1))
+    repeated = (sets.select("doc_id", F.explode("keys").alias("key"))
+                .withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1"))
+    # What many documents share, like a common line, is left out as far as it can't decide.
+    frequent_first = Window.partitionBy("doc_id", odd).orderBy(F.desc("uses"), "key")
+    spare = sets.groupBy("doc_id").agg(F.min("spare_even").alias("even"), F.min("spare_odd").alias("odd"))
+    keys = (repeated.withColumn("place", F.row_number().over(frequent_first)).join(spare, "doc_id")
+            .where(F.col("place") > F.when(odd == 1, F.col("odd")).otherwise(F.col("even")))
+            .select("doc_id", "key"))
     candidates = connected_components(
         keys.repartition("key").sortWithinPartitions("key")
         .mapInArrow(_same_key_links, "doc_id long, other long"), "doc_id", "other")
 
     member = unique.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     member = member.select("doc_id", "n_ngrams", F.coalesce("component", "doc_id").alias("near"))
-    sets = member.groupBy("near").agg(
+    groups = member.groupBy("near").agg(
         F.count("*").alias("members"),
         F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n_ngrams") / PART_NGRAMS)).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), "parts")
     other = F.explode(F.expr("filter(sequence(0L, parts - 1), i -> parts = 1 or i <> part)"))
-    placed = (member.join(sets.where("members > 1"), "near").withColumn("part", part)
+    placed = (member.join(groups.where("members > 1"), "near").withColumn("part", part)
               .select("doc_id", "near", "part", other.alias("with"))
               .select("doc_id", "near", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")))
     links = (texts.join(placed, "doc_id").groupBy("near", "low", "high")
