@@ -27,8 +27,8 @@ from commerce_lake.llm.words import made_once, text_slices
 
 #: The split pattern of the byte-level vocabularies: each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_PIECES = 250_000
+MAX_STATES = 100_000
+MAX_PIECES = 200_000
 DECODE_IDS = 4096
 
 
