@@ -181,7 +181,8 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The wide table feeds both the sold lines and the delivery extract, so it is computed once."""
     i = Inputs(spark, root)
     wide = checkpointed(i.wide.select("order_id", "line_no", "seller_id", "seller_state", "buyer_state", "order_month",
-                                      "order_status", "purchased_at", "delivered_at", "estimated_at", "price", "freight"))
+                                      "order_status", "purchased_at", "carrier_at", "delivered_at", "estimated_at",
+                                      "price", "freight"))
     return sales.seller_scorecard(sold_lines(wide), i.reviews, delivery.delivery_extract(wide))
 
 
