@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.geo import haversine_km
 from commerce_lake.functions.lifecycle import UNSOLD_STATUSES
 from commerce_lake.functions.time import day_diff
 from commerce_lake.operators.joins import JOIN_ORDER_ITEMS_SQL
+from commerce_lake.operators.treatment import CLEAN_BUYERS_SQL, CLEAN_ORDERS_SQL
+from commerce_lake.session import checkpointed
 
 EXTRACT_COLUMNS = ["order_id", "line_no", "seller_id", "seller_state", "buyer_state", "order_month",
                    "purchased_at", "delivered_at", "estimated_at", "lead_days", "delay_days",
@@ -134,6 +136,45 @@ def freight_per_km_by_route(sold: DataFrame, centroids: DataFrame) -> DataFrame:
                  (F.sum(F.col("freight").cast("double")) / F.sum("distance_km") * 100).alias("freight_per_100km")))
 
 
+def parcels_in_transit(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Orders on the road at the end of each day per buyer state, and those past their promised date.
+
+    An order is on the road from the day the carrier has it until the day before
+    it arrives. Canceled orders and those delivered before they were picked up are
+    left out; unknown customers form a NULL state of their own. Each order adds
+    only the days on which it enters or leaves a count, and the counts are running
+    sums over those, so long journeys cost no more than short ones.
+    """
+    states = buyers.select("customer_id", F.col("state").alias("buyer_state"))
+    picked_up, arrived, promised = (F.to_date(c) for c in ("carrier_at", "delivered_at", "estimated_at"))
+    travelled = (orders.where(F.col("carrier_at").isNotNull()
+                              & ~F.coalesce(F.col("order_status").isin(*UNSOLD_STATUSES), F.lit(False))
+                              & (F.col("delivered_at").isNull() | (F.col("delivered_at") >= F.col("carrier_at"))))
+                 .join(states, "customer_id", "left")
+                 .select("buyer_state", picked_up.alias("start"), arrived.alias("end"),
+                         F.greatest(picked_up, F.date_add(promised, 1)).alias("late"), promised.alias("promised")))
+    late = F.col("promised").isNotNull() & (F.col("end").isNull() | (F.col("late") < F.col("end")))
+
+    def change(day: str, moving: int, overdue: int, when: F.Column) -> F.Column:
+        return F.when(when, F.struct(F.col(day).alias("day"), F.lit(moving).alias("moving"), F.lit(overdue).alias("overdue")))
+
+    ended = F.col("end").isNotNull()
+    changes = F.array_compact(F.array(change("start", 1, 0, F.lit(True)), change("end", -1, 0, ended),
+                                      change("late", 0, 1, late), change("end", 0, -1, ended & late)))
+    daily = checkpointed(
+        travelled.select("buyer_state", F.greatest("start", "end").alias("seen"), F.explode(changes).alias("c"))
+        .groupBy("buyer_state", F.col("c.day").alias("day"))
+        .agg(F.sum("c.moving").alias("moving"), F.sum("c.overdue").alias("overdue"), F.max("seen").alias("seen")))
+    last_day = F.lit(daily.agg(F.max("seen")).first()[0]).cast("date")
+    by_day = Window.partitionBy("buyer_state").orderBy("day")
+    return (daily.where(F.col("day") <= last_day)
+            .select("buyer_state", F.col("day").alias("since"),
+                    F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day).alias("until"),
+                    F.sum("moving").over(by_day).alias("n_in_transit"), F.sum("overdue").over(by_day).alias("n_overdue"))
+            .where("n_in_transit > 0")
+            .select(F.explode(F.sequence("since", "until")).alias("day"), "buyer_state", "n_in_transit", "n_overdue"))
+
+
 def seller_delivery_sla(wide: DataFrame) -> DataFrame:
     """Per seller and purchase month: late hand-overs to the carrier and late deliveries.
 
@@ -250,6 +291,16 @@ JOIN (SELECT order_id, line_no, carrier_at, ship_limit_at FROM ({JOIN_ORDER_ITEM
 WHERE e.order_month IS NOT NULL
 GROUP BY e.seller_id, e.order_month"""
 
+PARCELS_IN_TRANSIT_SQL = f"""WITH o AS (SELECT b.state AS buyer_state, CAST(o.carrier_at AS DATE) AS picked_up,
+    CAST(o.delivered_at AS DATE) AS arrived, CAST(o.estimated_at AS DATE) AS promised
+  FROM ({CLEAN_ORDERS_SQL}) o LEFT JOIN ({CLEAN_BUYERS_SQL}) b ON o.customer_id = b.customer_id
+  WHERE o.carrier_at IS NOT NULL AND (o.order_status IS NULL OR o.order_status NOT IN ('canceled', 'unavailable'))
+    AND (o.delivered_at IS NULL OR o.delivered_at >= o.carrier_at)),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(picked_up) AS TIMESTAMP),
+    CAST(greatest(max(picked_up), coalesce(max(arrived), max(picked_up))) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, buyer_state, count(*) AS n_in_transit, count(*) FILTER (WHERE promised < day) AS n_overdue
+FROM days JOIN o ON picked_up <= day AND (arrived IS NULL OR arrived > day) GROUP BY day, buyer_state"""
+
 SHIPPING_LIMIT_COMPLIANCE_SQL = f"""SELECT seller_id, count(*) AS n_handed,
   count(*) FILTER (WHERE carrier_at > ship_limit_at) AS n_after_limit,
   CAST(count(*) FILTER (WHERE carrier_at > ship_limit_at) AS DOUBLE) / count(*) AS share_after_limit

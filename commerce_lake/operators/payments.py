@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.time import month_key
@@ -24,6 +24,23 @@ def payment_mix_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
                  F.sum("payment_value").cast("decimal(22,2)").alias("amount")))
 
 
+def payment_type_by_state(payments: DataFrame, orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Payments per buyer state, purchase month and payment type, with the type's share of the amount.
+
+    Orders of unknown customers form a NULL state of their own; payments of
+    unknown orders are left out. The share is NULL where a state's month sums to 0.
+    """
+    states = buyers.select("customer_id", F.col("state").alias("buyer_state"))
+    placed = (orders.where(F.col("purchased_at").isNotNull())
+              .select("order_id", "customer_id", month_key(F.col("purchased_at")).alias("order_month"))
+              .join(states, "customer_id", "left").drop("customer_id"))
+    all_types = F.sum("amount").over(Window.partitionBy("buyer_state", "order_month")).cast("double")
+    return (payments.join(placed, "order_id")
+            .groupBy("buyer_state", "order_month", "payment_type")
+            .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("payment_value").cast("decimal(22,2)").alias("amount"))
+            .withColumn("amount_share", F.try_divide(F.col("amount").cast("double"), all_types)))
+
+
 def installment_profile(payments: DataFrame) -> DataFrame:
     """Card payments by number of installments: count, total and average value."""
     return (payments.where(F.col("payment_type") == "credit_card")
@@ -87,7 +104,8 @@ def integrity_report(orders: DataFrame, lines: DataFrame, reviews: DataFrame, pa
 
 
 def _sql():
-    from commerce_lake.operators.treatment import CLEAN_ORDERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_REVIEWS_SQL
+    from commerce_lake.operators.treatment import (CLEAN_BUYERS_SQL, CLEAN_ORDERS_SQL, CLEAN_ORDER_LINES_SQL,
+                                                   CLEAN_REVIEWS_SQL)
     from commerce_lake.sources.payments import LAND_PAYMENT_RECORDS_SQL as P
     o, l_, r = CLEAN_ORDERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_REVIEWS_SQL
     mix = f"""SELECT CAST(year(o.purchased_at) * 100 + month(o.purchased_at) AS INTEGER) AS order_month,
@@ -95,6 +113,12 @@ def _sql():
   CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS amount
 FROM ({P}) p JOIN ({o}) o ON p.order_id = o.order_id
 WHERE o.purchased_at IS NOT NULL GROUP BY 1, 2"""
+    by_state = f"""SELECT *, CAST(amount AS DOUBLE) / nullif(CAST(sum(amount) OVER (PARTITION BY buyer_state, order_month) AS DOUBLE), 0)
+  AS amount_share
+FROM (SELECT b.state AS buyer_state, CAST(year(o.purchased_at) * 100 + month(o.purchased_at) AS INTEGER) AS order_month,
+    p.payment_type, count(*) AS n_payments, CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS amount
+  FROM ({P}) p JOIN ({o}) o ON p.order_id = o.order_id LEFT JOIN ({CLEAN_BUYERS_SQL}) b ON o.customer_id = b.customer_id
+  WHERE o.purchased_at IS NOT NULL GROUP BY 1, 2, 3) m"""
     inst = f"""SELECT payment_installments, count(*) AS n_payments,
   CAST(sum(payment_value) AS DECIMAL(22,2)) AS total, CAST(sum(payment_value) AS DOUBLE) / count(*) AS avg_value
 FROM ({P}) p WHERE payment_type = 'credit_card' GROUP BY payment_installments"""
@@ -120,8 +144,8 @@ UNION ALL SELECT 'lines_unknown_seller', count(*) FROM l WHERE seller_id NOT IN
 UNION ALL SELECT 'reviews_without_order', count(*) FROM r WHERE order_id NOT IN (SELECT order_id FROM o)
 UNION ALL SELECT 'payments_without_order', count(*) FROM p WHERE order_id NOT IN (SELECT order_id FROM o)
 UNION ALL SELECT 'orders_without_payment', count(*) FROM ({owp}) w"""
-    return mix, inst, recon, owp, orphan, integ
+    return mix, by_state, inst, recon, owp, orphan, integ
 
 
-(PAYMENT_MIX_BY_MONTH_SQL, INSTALLMENT_PROFILE_SQL, PAYMENT_RECONCILIATION_SQL,
+(PAYMENT_MIX_BY_MONTH_SQL, PAYMENT_TYPE_BY_STATE_SQL, INSTALLMENT_PROFILE_SQL, PAYMENT_RECONCILIATION_SQL,
  ORDERS_WITHOUT_PAYMENT_SQL, ORPHAN_LINES_SQL, INTEGRITY_REPORT_SQL) = _sql()

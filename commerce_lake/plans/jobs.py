@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, models, orders, payments,
+from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, ledger, models, orders, payments,
                                      recommend, reviews, sales, treatment)
 from commerce_lake.operators.joins import sold_lines
 from commerce_lake.sources import payments as landing_payments
@@ -212,6 +212,21 @@ def time_slice_orders(spark: SparkSession, root: str) -> DataFrame:
     return orders.time_slice_orders(Inputs(spark, root).orders, SLICE_START, SLICE_END)
 
 
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    history = orders.order_status_history(Inputs(spark, root).raw("shop_orders"))
+    return _publish(spark, history, "delivery", "order_status_history")
+
+
+def seller_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return orders.seller_cancellations(i.lines, i.orders)
+
+
+def parcels_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return delivery.parcels_in_transit(i.orders, i.buyers)
+
+
 # Reviews.
 
 def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -310,6 +325,11 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_mix_by_month(i.payments, i.orders)
 
 
+def payment_type_by_state(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return payments.payment_type_by_state(i.payments, i.orders, i.buyers)
+
+
 def installment_profile(spark: SparkSession, root: str) -> DataFrame:
     return payments.installment_profile(Inputs(spark, root).payments)
 
@@ -341,6 +361,13 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
                                      i.raw("products"), i.raw("merchants"))
 
 
+def treatment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    treated = {"shop_orders": i.orders, "order_lines": i.lines, "payment_records": i.payments, "reviews": i.reviews,
+               "buyers": i.buyers, "merchants": i.merchants, "products": i.products, "geo_points": i.geo_points}
+    return ledger.treatment_ledger({name: (i.raw(name), kept) for name, kept in treated.items()})
+
+
 # Approximate reports.
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:

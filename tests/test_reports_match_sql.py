@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from commerce_lake.operators import (baskets, buyers, delivery, joins, orders, payments, reviews, sales,
+from commerce_lake.operators import (baskets, buyers, delivery, joins, ledger, orders, payments, reviews, sales,
                                      treatment)
 from commerce_lake.plans import jobs
 from commerce_lake.sources import payments as landing
@@ -74,6 +74,11 @@ CASES = {
     "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, buyers.REPEAT_PURCHASE_GAPS_SQL),
     "freight_per_km_by_route": (jobs.freight_per_km_by_route, delivery.FREIGHT_PER_KM_BY_ROUTE_SQL),
     "seller_delivery_sla": (jobs.seller_delivery_sla, delivery.SELLER_DELIVERY_SLA_SQL),
+    "payment_type_by_state": (jobs.payment_type_by_state, payments.PAYMENT_TYPE_BY_STATE_SQL),
+    "seller_cancellations": (jobs.seller_cancellations, orders.SELLER_CANCELLATIONS_SQL),
+    "order_status_history": (jobs.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
+    "parcels_in_transit": (jobs.parcels_in_transit, delivery.PARCELS_IN_TRANSIT_SQL),
+    "treatment_ledger": (jobs.treatment_ledger, ledger.TREATMENT_LEDGER_SQL),
     "review_topics_by_category": (jobs.review_topics_by_category, reviews.REVIEW_TOPICS_BY_CATEGORY_SQL),
 }
 
