@@ -28,7 +28,7 @@ from commerce_lake.llm.words import made_once, text_slices
 #: The split pattern of the byte-level vocabularies: each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 100_000
-MAX_PIECES = 200_000
+MAX_PIECES = 500_000
 DECODE_IDS = 4096
 
 
@@ -50,23 +50,32 @@ class Arc(NamedTuple):
 class Transducer:
     """Finite-state transducer from the bytes of a word to BPE tokens; states are made on demand.
 
-    A state is the set of places where a token may still start: for each the
-    bytes read since, and the token before it. Once only the current position is
-    left, all tokens before it are settled and can be emitted.
+    A state is the set of places where a token may still start: for each the trie
+    node of the bytes read since, and the token before it, packed into one number.
+    Once only the current position is left, all tokens before it are settled and can
+    be emitted.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.open = {token[:end] for token in ranks for end in range(1, len(token))}
+        self.children: dict[int, int] = {}
+        self.token_at: list[int | None] = [None]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node * 256 + byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+            self.token_at[node] = rank
+        self.inner = {key // 256 for key in self.children}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self.clear()
 
     def clear(self) -> None:
         """Forgets all states but the first, and which tokens fit."""
-        first = ((b"", None),)
-        self.states, self.numbers = [first], {first: 0}
-        self.arcs: list[dict[int, Arc]] = [{}]
+        self.states, self.numbers = [(0,)], {(0,): 0}
+        self.arcs: dict[int, Arc] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
     def edge(self, token: int, right: bool) -> list[tuple[bytes, float]]:
@@ -83,10 +92,8 @@ class Transducer:
             self.edges[token, right] = known = [*known, (parts[0], float("inf"))]
         return known
 
-    def follows(self, token: int | None, other: int) -> bool:
+    def follows(self, token: int, other: int) -> bool:
         """Whether `other` can stand right after `token`: no merge across their border comes before those within."""
-        if token is None:
-            return True
         fits = self.fits.get((token, other))
         if fits is None:
             left, right, i, j, fits = self.edge(token, True), self.edge(other, False), 0, 0, True
@@ -103,22 +110,25 @@ class Transducer:
 
     def arc(self, number: int, byte: int) -> Arc:
         """Makes the step from a state by one byte."""
-        starts, last, added = [], None, bytes((byte,))
-        for read, before in self.states[number]:
-            read += added
-            token = self.ranks.get(read)
-            if token is not None and last is None and self.follows(before, token):
+        starts, last, width = [], None, len(self.token_at)
+        for start in self.states[number]:
+            # The token before is counted from 1; 0 is the start of the word.
+            before, node = divmod(start, width)
+            node = self.children.get(node * 256 + byte)
+            if node is None:
+                continue
+            token = self.token_at[node]
+            if token is not None and last is None and (not before or self.follows(before - 1, token)):
                 last = token
-            if read in self.open:
-                starts.append((read, before))
+            if node in self.inner:
+                starts.append(before * width + node)
         if last is None:
             raise ValueError(f"the vocabulary has no token for byte {byte}")
-        state = (*starts, (b"", last))
+        state = (*starts, (last + 1) * width)
         following = self.numbers.setdefault(state, len(self.states))
         if following == len(self.states):
             self.states.append(state)
-            self.arcs.append({})
-        self.arcs[number][byte] = found = Arc(following, last, not starts)
+        self.arcs[number * 256 + byte] = found = Arc(following, last, not starts)
         return found
 
     def encode(self, word: bytes) -> list[int]:
@@ -127,7 +137,7 @@ class Transducer:
             self.clear()
         number, emitted, ends, arcs = 0, [], [], self.arcs
         for byte in word:
-            number, token, settled = arcs[number].get(byte) or self.arc(number, byte)
+            number, token, settled = arcs.get(number * 256 + byte) or self.arc(number, byte)
             ends.append(token)
             if settled:
                 emitted += self.path(ends)
