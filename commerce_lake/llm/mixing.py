@@ -44,9 +44,11 @@ def water_filled(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
 def _fill(sized: DataFrame, gaps: DataFrame) -> DataFrame:
     """Takes further documents in random order while they fit into their source's gap."""
-    place = F.floor(F.col("draw") * BINS)
-    fitting = (sized.join(gaps, "source_key").where("not extra and size > 0 and size <= gap")
-               .select("row", "source_key", "size", "draw", "gap", place.alias("bin")))
+    # Gaps are joined bin by bin, so the rows of a large source are spread over many tasks.
+    gaps = gaps.withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))))
+    fitting = (sized.where("not extra and size > 0").withColumn("bin", F.floor(F.col("draw") * BINS))
+               .join(gaps, ["source_key", "bin"]).where("size <= gap")
+               .select("row", "source_key", "size", "draw", "gap", "bin"))
     by_bin = Window.partitionBy("source_key").orderBy("bin")
     bins = (fitting.groupBy("source_key", "bin").agg(F.sum("size").alias("held"))
             .withColumn("before", F.sum("held").over(by_bin) - F.col("held")))
