@@ -22,7 +22,6 @@ from commerce_lake.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 80
-MIN_TEXTS = 3
 MAX_DISCLOSURE = 0.9
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -117,19 +116,17 @@ def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["name", "texts"])
 
 
-def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
-                    min_texts: int = MIN_TEXTS) -> DataFrame:
+def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Names near personal data that reveal it, by text: (key, names), with names an array of {start, end}.
 
-    Counts cover all documents. A name has to stand near the same entity in
-    `min_texts` distinct texts, so copies of one text are no evidence. `key` is a
-    hash of the text; positions are code points, end exclusive.
+    Counts cover all documents. Most personal data stands in a single text; there
+    a name reveals it if hardly any other text has that name. `key` is a hash of
+    the text; positions are code points, end exclusive.
     """
     texts = documents.select(F.xxhash64("text").alias("key"), "text").where("text is not null")
     near = checkpointed(texts.mapInArrow(_contexts, "key long, entity string, name string, start int, end int")
                         .distinct())
-    together = (near.groupBy("entity", "name").agg(F.countDistinct("key").alias("together"))
-                .where(F.col("together") >= min_texts))
+    together = near.groupBy("entity", "name").agg(F.countDistinct("key").alias("together"))
     entities = near.groupBy("entity").agg(F.countDistinct("key").alias("holding"))
     total = max(texts.count(), 1)
     names = (texts.mapInArrow(_name_counts, "name string, texts long").groupBy("name").agg(F.sum("texts").alias("texts")))

@@ -213,6 +213,17 @@ def test_personal_data_and_revealing_names_are_replaced(spark):
     assert (cleaned[90], cleaned[91], cleaned[92]) == (None, "", "[CARD] and 300.1.1.1")
 
 
+def _cleaned(spark, texts: list[str]) -> list[str]:
+    rows = [(i, text, None, None, 0) for i, text in enumerate(texts)]
+    return [row.text for row in disclosure.sanitised(spark.createDataFrame(rows, COLUMNS)).orderBy("doc_id").collect()]
+
+
+def test_names_next_to_an_address_of_a_single_text_are_replaced(spark):
+    # Made-up person and address.
+    cleaned = _cleaned(spark, ["Today Orsolya wrote from o.q@mail.example.com", *(f"Today {i}" for i in range(40))])
+    assert cleaned[0] == "Today [NAME] wrote from [EMAIL]"
+
+
 def test_mixture_meets_capped_targets(spark):
     rng = random.Random(13)
     sizes = {"a": 40, "b": 900, "c": 400, None: 300}
