@@ -119,7 +119,7 @@ def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Names near personal data that reveal it, by text: (key, names), with names an array of {start, end}.
 
-    Counts cover all documents. Most personal data stands in a single text; there
+    Counts cover all distinct texts, so copies change nothing. Most personal data stands in a single text; there
     a name reveals it if hardly any other text has that name. `key` is a hash of
     the text; positions are code points, end exclusive.
     """
@@ -128,8 +128,9 @@ def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE
                         .distinct())
     together = near.groupBy("entity", "name").agg(F.countDistinct("key").alias("together"))
     entities = near.groupBy("entity").agg(F.countDistinct("key").alias("holding"))
-    total = max(texts.count(), 1)
-    names = (texts.mapInArrow(_name_counts, "name string, texts long").groupBy("name").agg(F.sum("texts").alias("texts")))
+    total = max(texts.select("key").distinct().count(), 1)
+    names = (texts.dropDuplicates(["key"]).mapInArrow(_name_counts, "name string, texts long")
+             .groupBy("name").agg(F.sum("texts").alias("texts")))
     information = -F.log(F.col("holding") / F.lit(total))
     mutual = F.log(F.col("together") / F.greatest("texts", "together")) + information
     revealing = (together.join(entities, "entity").join(names, "name")

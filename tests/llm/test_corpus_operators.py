@@ -224,6 +224,13 @@ def test_names_next_to_an_address_of_a_single_text_are_replaced(spark):
     assert cleaned[0] == "Today [NAME] wrote from [EMAIL]"
 
 
+def test_copies_do_not_hide_a_revealing_name(spark):
+    # Made-up person and address.
+    letters = [f"Today {i} Orsolya wrote from o.q@mail.example.com" for i in range(3)]
+    cleaned = _cleaned(spark, [*letters, *letters[:1] * 60, *(f"Today {i}" for i in range(40))])
+    assert all(text.endswith("[NAME] wrote from [EMAIL]") for text in cleaned[:63])
+
+
 def test_mixture_meets_capped_targets(spark):
     rng = random.Random(13)
     sizes = {"a": 40, "b": 900, "c": 400, None: 300}
