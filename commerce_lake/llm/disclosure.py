@@ -1,7 +1,7 @@
 """Finds personal data and the names that give it away, and replaces both.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected
-entities. Removing them is not enough when a name nearby tells whose they were,
+entities. Removing them is not enough when a name in the text tells whose they were,
 so the corpus is asked how much each name reveals: the pointwise mutual
 information of a name and an entity, as a share of the entity's own information
 content. It is 1 for a name that only ever occurs with the entity and 0 for one
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from commerce_lake.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_CHARS = 80
 MAX_DISCLOSURE = 0.9
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -81,29 +80,34 @@ def personal_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < other_end and other < end for other, _, other_end in spans)
+def _names(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, name) of each name outside the personal data at `spans`."""
+    taken: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if taken and start < taken[-1][1]:
+            start, end = taken[-1][0], max(end, taken.pop()[1])
+        taken.append((start, end))
+    at = 0
+    for name in _NAME.finditer(text):
+        while at < len(taken) and taken[at][1] <= name.start():
+            at += 1
+        if at == len(taken) or name.end() <= taken[at][0]:
+            yield name.start(), name.end(), name[0]
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each name close to a piece of personal data."""
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different entities and names of each text that holds personal data."""
     for batch in batches:
-        rows = []
+        keys, entities, names = [], [], []
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
-            spans = personal_spans(text)
-            for at, (start, kind, end) in enumerate(spans):
-                near = spans[max(0, at - 40):at + 41]
-                low = max(0, start - CONTEXT_CHARS)
-                entity = f"{KINDS[kind]}:{text[start:end].lower()}"
-                rows += [(key, entity, name[0], name.start(), name.end())
-                         for name in _NAME.finditer(text, low, end + CONTEXT_CHARS)
-                         if (name.end() == len(text) or name.end() < end + CONTEXT_CHARS)
-                         and not _overlaps(name.start(), name.end(), near)]
-        columns = zip(*rows) if rows else [()] * 5
-        kinds = (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["key", "entity", "name", "start", "end"])
+            if spans := personal_spans(text):
+                keys.append(key)
+                entities.append(list({f"{KINDS[kind]}:{text[start:end].lower()}" for start, kind, end in spans}))
+                names.append(list({name for _, _, name in _names(text, spans)}))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), *(pa.array(found, pa.list_(pa.string())) for found in (entities, names))],
+            ["key", "entities", "names"])
 
 
 def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,42 +120,84 @@ def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["name", "texts"])
 
 
+def _entity_groups(holders: DataFrame) -> DataFrame:
+    """(key, entity, holding): entities by text, with the number of texts that hold them.
+
+    Entities that stand in exactly the same texts reveal the same, so one of them
+    speaks for all. A long list of addresses then costs no more than one address.
+    """
+    entities = holders.select("key", F.explode("entities").alias("entity")).withColumn("entity", F.xxhash64("entity"))
+    places = [F.bit_xor(F.xxhash64("key", F.lit(seed))).alias(f"p{seed}") for seed in range(2)]
+    alike = entities.groupBy("entity").agg(F.count("*").alias("holding"), *places)
+    return entities.join(alike.groupBy("holding", "p0", "p1").agg(F.min("entity").alias("entity"))
+                         .select("entity", "holding"), "entity")
+
+
 def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
-    """Names near personal data that reveal it, by text: (key, names), with names an array of {start, end}.
+    """The names that reveal personal data of the same text: (key, names), with `key` a hash of the text.
 
-    Counts cover all distinct texts, so copies change nothing. Most personal data stands in a single text; there
-    a name reveals it if hardly any other text has that name. `key` is a hash of
-    the text; positions are code points, end exclusive.
+    Counts cover all distinct texts, so copies change nothing. Most personal data
+    stands in a single text; there a name reveals it if hardly any other text has
+    that name.
     """
     texts = documents.select(F.xxhash64("text").alias("key"), "text").where("text is not null")
-    near = checkpointed(texts.mapInArrow(_contexts, "key long, entity string, name string, start int, end int")
-                        .distinct())
-    together = near.groupBy("entity", "name").agg(F.countDistinct("key").alias("together"))
-    entities = near.groupBy("entity").agg(F.countDistinct("key").alias("holding"))
     total = max(texts.select("key").distinct().count(), 1)
-    names = (texts.dropDuplicates(["key"]).mapInArrow(_name_counts, "name string, texts long")
-             .groupBy("name").agg(F.sum("texts").alias("texts")))
-    information = -F.log(F.col("holding") / F.lit(total))
-    mutual = F.log(F.col("together") / F.greatest("texts", "together")) + information
-    revealing = (together.join(entities, "entity").join(names, "name")
-                 .where((information > 0) & (mutual >= max_disclosure * information)).select("entity", "name"))
-    return (near.join(revealing, ["entity", "name"]).groupBy("key")
-            .agg(F.collect_set(F.struct("start", "end")).alias("names")))
+    holders = checkpointed(texts.mapInArrow(_holders, "key long, entities array<string>, names array<string>")
+                           .dropDuplicates(["key"]))
+    counts = (texts.dropDuplicates(["key"]).mapInArrow(_name_counts, "name string, texts long")
+              .groupBy("name").agg(F.sum("texts").alias("texts")))
+    # A name and an entity share at most `holding` texts, which rules out most pairs before they are counted.
+    least_share = F.pow(F.col("holding") / F.lit(total), F.lit(1 - max_disclosure))
+    pairs = checkpointed(
+        holders.select("key", F.explode("names").alias("name")).join(counts, "name")
+        .join(_entity_groups(holders).where(F.col("holding") < total), "key")
+        .where(F.col("holding") >= least_share * F.col("texts")))
+    several = pairs.where("holding > 1")
+    revealing = (several.groupBy("entity", "name", "holding", "texts").agg(F.count("*").alias("together"))
+                 .where(F.col("together") >= least_share * F.col("texts")).select("entity", "name"))
+    return (pairs.where("holding = 1").select("key", "name")
+            .union(several.join(revealing, ["entity", "name"]).select("key", "name"))
+            .groupBy("key").agg(F.collect_set("name").alias("names")))
+
+
+def _name_spans(text: str, spans: list[Span], names: list[str] | None) -> list[tuple[int, int]]:
+    """Every place of the given names in a text."""
+    wanted = set(names or [])
+    return [(start, end) for start, end, name in _names(text, spans) if name in wanted] if wanted else []
+
+
+def _labelled_spans(text: str, names: list[str] | None) -> list[tuple[int, str, int]]:
+    spans = personal_spans(text)
+    every = spans + [(start, len(KINDS), end) for start, end in _name_spans(text, spans, names)]
+    return [(start, (*KINDS, "name")[kind], end) for start, kind, end in sorted(every)]
 
 
-def _labelled_spans(text: str, names: pa.Scalar) -> list[tuple[int, str, int]]:
-    spans = personal_spans(text)
-    spans += [(name["start"], len(KINDS), name["end"]) for name in names.as_py() or []]
-    return [(start, (*KINDS, "name")[kind], end) for start, kind, end in sorted(spans)]
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
+_PLACES = "array<struct<start: int, end: int>>"
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Personal data of each text; only texts that have some are passed on."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
+        texts = batch.column("text").to_pylist()
         found = [[{"kind": KINDS[which], "start": start, "end": end}
-                  for start, which, end in personal_spans(text.as_py() or "")] for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(found, kind)],
-                                         ["doc_id", "key", "spans"])
+                  for start, which, end in personal_spans(text or "")] for text in texts]
+        held = [text if spans else None for text, spans in zip(texts, found)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("key"), pa.array(found, kind), pa.array(held, pa.string())],
+            ["doc_id", "key", "spans", "text"])
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the revealing names of each text stand."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in batches:
+        texts, revealing = batch.column("text").to_pylist(), batch.column("names").to_pylist()
+        places = [[{"start": start, "end": end} for start, end in _name_spans(text, personal_spans(text), names)]
+                  if names else [] for text, names in zip(texts, revealing)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("spans"), pa.array(places, kind)],
+                                         ["doc_id", "spans", "names"])
 
 
 def disclosing_spans(documents: DataFrame) -> DataFrame:
@@ -159,14 +205,14 @@ def disclosing_spans(documents: DataFrame) -> DataFrame:
 
     Returns (doc_id, spans, names), one row per input row. `spans` holds {kind,
     start, end} for e-mail addresses, IP addresses, card numbers that pass the
-    Luhn check and phone numbers, by start; `names` holds {start, end} as in
-    `revealing_names`. Positions are code points, end exclusive. NULL and empty
-    texts have none.
+    Luhn check and phone numbers, by start; `names` holds {start, end} for every
+    place of a revealing name. Positions are code points, end exclusive. NULL and
+    empty texts have none.
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    found = keyed.mapInArrow(_found, "doc_id long, key long, spans array<struct<kind: string, start: int, end: int>>")
-    return found.join(revealing_names(documents), "key", "left").select(
-        "doc_id", "spans", F.coalesce("names", F.array().cast("array<struct<start: int, end: int>>")).alias("names"))
+    found = keyed.mapInArrow(_found, f"doc_id long, key long, spans {_SPANS}, text string")
+    return found.join(revealing_names(documents), "key", "left").mapInArrow(
+        _placed, f"doc_id long, spans {_SPANS}, names {_PLACES}")
 
 
 def replaced(text: str, spans: list[tuple[int, str, int]]) -> str:
@@ -181,8 +227,8 @@ def replaced(text: str, spans: list[tuple[int, str, int]]) -> str:
 
 def _sanitised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cleaned = [text and replaced(text, _labelled_spans(text, names))
-                   for text, names in zip(batch.column("text").to_pylist(), batch.column("disclosing_names"))]
+        texts, revealing = batch.column("text").to_pylist(), batch.column("disclosing_names").to_pylist()
+        cleaned = [text and replaced(text, _labelled_spans(text, names)) for text, names in zip(texts, revealing)]
         at = batch.schema.get_field_index("text")
         yield batch.set_column(at, "text", pa.array(cleaned, pa.string())).drop_columns(["disclosing_names"])
 

@@ -231,6 +231,15 @@ def test_copies_do_not_hide_a_revealing_name(spark):
     assert all(text.endswith("[NAME] wrote from [EMAIL]") for text in cleaned[:63])
 
 
+def test_revealing_names_are_replaced_in_the_whole_text(spark):
+    # Made-up people and addresses.
+    letter = f"Orsolya {'reads ' * 40}o.q@mail.example.com {'writes ' * 40}Orsolya"
+    lists = [f"Today {' '.join(f'p{i}@mail.example.com' for i in range(300))} Quint {n}" for n in range(2)]
+    cleaned = _cleaned(spark, [letter, *lists, *(f"Today {i}" for i in range(40))])
+    assert cleaned[0] == f"[NAME] {'reads ' * 40}[EMAIL] {'writes ' * 40}[NAME]"
+    assert cleaned[1:3] == [f"Today {'[EMAIL] ' * 300}[NAME] {n}" for n in range(2)]
+
+
 def test_mixture_meets_capped_targets(spark):
     rng = random.Random(13)
     sizes = {"a": 40, "b": 900, "c": 400, None: 300}
