@@ -6,15 +6,21 @@ so the corpus is asked how much each name reveals: the pointwise mutual
 information of a name and an entity, as a share of the entity's own information
 content. It is 1 for a name that only ever occurs with the entity and 0 for one
 that is independent of it. Names above a threshold are replaced as well.
+
+Any word can be a name, in any script; upper and lower case are the same name. A
+word in lower case is mostly everyday language, so it also has to be rare. A
+corpus of fewer than `RARE_TEXTS` texts cannot show that and keeps such words.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,8 @@ from commerce_lake.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_DISCLOSURE = 0.9
+#: A word is rare if at most one in this many texts has it.
+RARE_TEXTS = 1000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -29,8 +37,9 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: Words that start with a Latin, Greek or Cyrillic capital letter.
-_NAME = re.compile(r"\b[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]\w+")
+_WORD = regex.compile(r"\w+")
+#: Scripts written without spaces between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]+")
 
 Span = tuple[int, int, int]
 
@@ -80,42 +89,74 @@ def personal_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _names(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """(start, end, name) of each name outside the personal data at `spans`."""
+def _parts(word: str) -> list[tuple[int, int]]:
+    """What to judge in a word: all of it, or each pair of neighbours where no spaces tell words apart."""
+    if word.isascii() or not _UNSPACED.search(word):
+        return [(0, len(word))]
+    parts, last = [], 0
+    for run in _UNSPACED.finditer(word):
+        start, end = run.span()
+        parts += [(last, start)] if last < start else []
+        parts += [(at, min(at + 2, end)) for at in range(start, max(end - 1, start + 1))]
+        last = end
+    return parts + ([(last, len(word))] if last < len(word) else [])
+
+
+def _names(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Start and end of each possible name outside the personal data at `spans`."""
     taken: list[tuple[int, int]] = []
     for start, _, end in spans:
         if taken and start < taken[-1][1]:
             start, end = taken[-1][0], max(end, taken.pop()[1])
         taken.append((start, end))
     at = 0
-    for name in _NAME.finditer(text):
-        while at < len(taken) and taken[at][1] <= name.start():
-            at += 1
-        if at == len(taken) or name.end() <= taken[at][0]:
-            yield name.start(), name.end(), name[0]
+    for word in _WORD.finditer(text):
+        for first, last in _parts(word[0]):
+            start, end = word.start() + first, word.start() + last
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or end <= taken[at][0]:
+                yield start, end
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different entities and names of each text that holds personal data."""
+    """The different entities and names of each text that holds personal data, and which names are not in lower case."""
     for batch in batches:
-        keys, entities, names = [], [], []
+        keys, entities, names, proper = [], [], [], []
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
             if spans := personal_spans(text):
                 keys.append(key)
                 entities.append(list({f"{KINDS[kind]}:{text[start:end].lower()}" for start, kind, end in spans}))
-                names.append(list({name for _, _, name in _names(text, spans)}))
+                found: dict[str, bool] = {}
+                for start, end in _names(text, spans):
+                    name = text[start:end].casefold()
+                    found[name] = found.get(name, False) or (text[start].isalpha() and not text[start].islower())
+                names.append(list(found))
+                proper.append(list(found.values()))
+        strings = pa.list_(pa.string())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), *(pa.array(found, pa.list_(pa.string())) for found in (entities, names))],
-            ["key", "entities", "names"])
+            [pa.array(keys, pa.int64()), pa.array(entities, strings), pa.array(names, strings),
+             pa.array(proper, pa.list_(pa.bool_()))], ["key", "entities", "name", "proper"])
+
+
+def _different_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different names of each text, compressed: they are far smaller to exchange than the texts."""
+    for batch in batches:
+        packed = []
+        for text in batch.column("text"):
+            different = set(_WORD.findall((text.as_py() or "").casefold()))
+            names = {word[start:end] for word in different for start, end in _parts(word)}
+            packed.append(zlib.compress("\n".join(names).encode(), 1))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "names"])
 
 
 def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each batch a name occurs."""
     for batch in batches:
         counts: Counter[str] = Counter()
-        for text in batch.column("text"):
-            counts.update(set(_NAME.findall(text.as_py() or "")))
+        for names in batch.column("names"):
+            counts.update(zlib.decompress(names.as_py()).decode().split("\n"))
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
                                          ["name", "texts"])
 
@@ -142,20 +183,24 @@ def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE
     """
     texts = documents.select(F.xxhash64("text").alias("key"), "text").where("text is not null")
     total = max(texts.select("key").distinct().count(), 1)
-    holders = checkpointed(texts.mapInArrow(_holders, "key long, entities array<string>, names array<string>")
-                           .dropDuplicates(["key"]))
-    counts = (texts.dropDuplicates(["key"]).mapInArrow(_name_counts, "name string, texts long")
-              .groupBy("name").agg(F.sum("texts").alias("texts")))
+    holders = checkpointed(
+        texts.mapInArrow(_holders, "key long, entities array<string>, name array<string>, proper array<boolean>")
+        .dropDuplicates(["key"]))
+    counts = (texts.mapInArrow(_different_names, "key long, names binary").dropDuplicates(["key"])
+              .mapInArrow(_name_counts, "name string, texts long").groupBy("name").agg(F.sum("texts").alias("texts")))
     # A name and an entity share at most `holding` texts, which rules out most pairs before they are counted.
     least_share = F.pow(F.col("holding") / F.lit(total), F.lit(1 - max_disclosure))
     pairs = checkpointed(
-        holders.select("key", F.explode("names").alias("name")).join(counts, "name")
+        holders.select("key", F.inline(F.arrays_zip("name", "proper"))).join(counts, "name")
         .join(_entity_groups(holders).where(F.col("holding") < total), "key")
         .where(F.col("holding") >= least_share * F.col("texts")))
+    rare = F.col("texts") * RARE_TEXTS <= total
     several = pairs.where("holding > 1")
-    revealing = (several.groupBy("entity", "name", "holding", "texts").agg(F.count("*").alias("together"))
-                 .where(F.col("together") >= least_share * F.col("texts")).select("entity", "name"))
-    return (pairs.where("holding = 1").select("key", "name")
+    revealing = (several.groupBy("entity", "name", "holding", "texts")
+                 .agg(F.count("*").alias("together"), F.max("proper").alias("proper"))
+                 .where((F.col("together") >= least_share * F.col("texts")) & (F.col("proper") | rare))
+                 .select("entity", "name"))
+    return (pairs.where((F.col("holding") == 1) & (F.col("proper") | rare)).select("key", "name")
             .union(several.join(revealing, ["entity", "name"]).select("key", "name"))
             .groupBy("key").agg(F.collect_set("name").alias("names")))
 
@@ -163,7 +208,7 @@ def revealing_names(documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE
 def _name_spans(text: str, spans: list[Span], names: list[str] | None) -> list[tuple[int, int]]:
     """Every place of the given names in a text."""
     wanted = set(names or [])
-    return [(start, end) for start, end, name in _names(text, spans) if name in wanted] if wanted else []
+    return [place for place in _names(text, spans) if text[slice(*place)].casefold() in wanted] if wanted else []
 
 
 def _labelled_spans(text: str, names: list[str] | None) -> list[tuple[int, str, int]]:

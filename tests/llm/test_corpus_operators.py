@@ -240,6 +240,14 @@ def test_revealing_names_are_replaced_in_the_whole_text(spark):
     assert cleaned[1:3] == [f"Today {'[EMAIL] ' * 300}[NAME] {n}" for n in range(2)]
 
 
+def test_names_of_all_scripts_and_cases_are_replaced(spark):
+    # Made-up people and addresses.
+    names = ["Łukasz", "Šárka", "Їжак", "Ώρα", "سلمى", "नंदिनी", "王小明", "oquint"]
+    texts = [f"today {name} 7: p{i}@mail.example.com" for i, name in enumerate(names)]
+    cleaned = _cleaned(spark, [*texts, *(f"today {i % 10}" + " again" * i for i in range(2000))])
+    assert cleaned[:len(names)] == ["today [NAME] 7: [EMAIL]"] * len(names)
+
+
 def test_mixture_meets_capped_targets(spark):
     rng = random.Random(13)
     sizes = {"a": 40, "b": 900, "c": 400, None: 300}
