@@ -499,23 +499,19 @@ LEFT JOIN months m ON s.seller_state IS NOT DISTINCT FROM m.seller_state"""
 PUBLISH_ITEMS_BY_MONTH_SQL, SQL_OVER_DELIVERED_SQL, REGISTER_DELIVERY_TABLE_SQL = _reference_sql()
 
 
-# Recurring loads. A backfill of the whole history commits a month of
-# landing days per Spark job; a daily run commits one day.
-BACKFILL_DAYS_PER_COMMIT = 31
-
+# Recurring loads.
 
 def upsert_order_snapshots(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "upsert_order_snapshots", fresh=True)
     return incremental.upsert_order_snapshots(
-        spark, Inputs(spark, root).raw("shop_orders"), f"{folder}/clean/orders", f"{folder}/state/orders_commits",
-        days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+        spark, Inputs(spark, root).raw("shop_orders"), f"{folder}/clean/orders", f"{folder}/state/orders_commits")
 
 
 def incremental_line_load(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "incremental_line_load", fresh=True)
     return incremental.incremental_line_load(
         spark, Inputs(spark, root).raw("order_lines"), f"{folder}/clean/order_lines",
-        f"{folder}/state/order_lines_commits", days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+        f"{folder}/state/order_lines_commits")
 
 
 # Models.

@@ -1,7 +1,6 @@
-"""Keyed tables fed by merges, and commit logs for restartable loads.
+"""Keyed tables fed by the micro-batches of a stream, or by other units that are merged whole.
 
-A keyed table holds one partition per load unit (a landing day, or one
-micro-batch of a stream). A unit's partition keeps the winner per key among
+A keyed table holds one partition per load unit. A unit's partition keeps the winner per key among
 that unit's rows; the table's current content is the winner per key across
 all partitions. Writing a unit uses dynamic partition overwrite, so:
 
@@ -21,23 +20,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from commerce_lake.operators.cleaning import winner_per_key
 
 UNIT = "load_unit"
 
-COMMITS_SCHEMA = T.StructType([T.StructField("unit", T.StringType(), False)])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
 
 def merge_units(incoming: DataFrame, target: str, keys: Sequence[str], order: Sequence[Column],
                 pick: str, unit: Column) -> None:
@@ -57,20 +44,6 @@ def read_current(spark: SparkSession, target: str, keys: Sequence[str], order: S
     return winner_per_key(stored.select(*cols), keys, order, pick).select(*cols)
 
 
-def committed_units(spark: SparkSession, log_path: str) -> set[str]:
-    """Units recorded in a commit log; one small row per unit reaches the driver."""
-    if not _exists(spark, log_path):
-        return set()
-    return {r["unit"] for r in spark.read.parquet(log_path).select("unit").collect()}
-
-
-def record_commits(spark: SparkSession, log_path: str, units: Sequence[str]) -> None:
-    """Append units to the commit log, after their data is written."""
-    rows = [(u,) for u in units]
-    spark.createDataFrame(rows, COMMITS_SCHEMA).write.mode("append").parquet(log_path)
-
-
-
 BASE_UNIT = "base"
 
 

@@ -20,7 +20,8 @@ COLUMNS_SCHEMA = T.StructType([
 ])
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a table lie."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:
         if r["col_name"] == "Location":
@@ -50,7 +51,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
             raise ValueError(f"table {name} is {table.tableType}; refusing to replace it")
         on_disk = spark.read.parquet(path).schema
         same_schema = spark.table(name).schema == on_disk
-        if not (_same_path(_location(spark, name), path) and same_schema):
+        if not (_same_path(table_location(spark, name), path) and same_schema):
             spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
@@ -60,6 +61,24 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return describe_table(spark, name)
 
 
+def ensure_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str) -> DataFrame:
+    """The external table `name` at `path`, created if the catalog lacks it; `path` may still be empty.
+
+    Files that are there already, for example after a session with a catalog of its
+    own has ended, become visible.
+    """
+    if not spark.catalog.tableExists(name):
+        # Appending no rows makes the folder, which recovering partitions needs.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_by).parquet(path)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{location}'")
+        spark.catalog.recoverPartitions(name)
+    elif not _same_path(table_location(spark, name), path):
+        raise ValueError(f"table {name} lies elsewhere than {path}")
+    return spark.table(name)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a table with Spark's lower-case type text and the partition flag."""
     cols = [(c.name, c.dataType, bool(c.isPartition)) for c in spark.catalog.listColumns(name)]

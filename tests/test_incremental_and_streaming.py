@@ -27,26 +27,25 @@ def test_upsert_by_day_survives_stop_restart_and_rerun(spark):
     folder = tempfile.mkdtemp(prefix="upsert-")
     target, log = f"{folder}/orders", f"{folder}/commits"
     # Stop after a few days, as an operator would, then resume.
-    incremental.upsert_order_snapshots(spark, raw, target, log, days_per_commit=30, stop_after=3)
-    first = len(incremental.committed_units(spark, log))
-    assert 0 < first <= 3 * 30 and first < len(incremental.landing_days(raw))
-    final = incremental.upsert_order_snapshots(spark, raw, target, log, days_per_commit=30)
+    incremental.upsert_order_snapshots(spark, raw, target, log, stop_after=30)
+    days = [commit.day for commit in incremental.commits_of(spark, log)]
+    expected = sorted(str(row[0]) for row in raw.select(F.to_date("ingested_at")).distinct().collect())
+    assert days == expected[:30]
+    early = raw.where(F.to_date("ingested_at").cast("string") <= days[-1])
+    _same(incremental.current_orders(spark, target, log), treatment.clean_orders(early))
+    final = incremental.upsert_order_snapshots(spark, raw, target, log)
     _same(final, treatment.clean_orders(raw))
-    # Re-running a committed day changes nothing.
-    day = sorted(incremental.committed_units(spark, log))[5]
-    from commerce_lake.plans.merge import merge_units
-    d = incremental.landing_days(raw)
-    pick = [x for x in d if x.isoformat() == day][0]
-    merge_units(incremental.days_rows(treatment.normalise_orders(raw), pick, pick), target,
-                incremental.ORDER_KEYS, treatment.snapshot_order(), "min", F.to_date("ingested_at"))
-    _same(incremental.current_orders(spark, target), treatment.clean_orders(raw))
+    assert [commit.day for commit in incremental.commits_of(spark, log)] == expected
+    # Re-running loads nothing, whether it is given everything or one day.
+    assert incremental.load_landed(spark, raw, target, log) == 0
+    assert incremental.load_landed(spark, early, target, log) == 0
+    _same(incremental.current_orders(spark, target, log), treatment.clean_orders(raw))
 
 
 def test_incremental_line_load_equals_clean_lines(spark):
     raw = read_table(spark, data_root("sf0.001"), "order_lines")
     folder = tempfile.mkdtemp(prefix="lines-")
-    out = incremental.incremental_line_load(spark, raw, f"{folder}/lines", f"{folder}/commits",
-                                            days_per_commit=60)
+    out = incremental.incremental_line_load(spark, raw, f"{folder}/lines", f"{folder}/commits")
     _same(out, treatment.clean_order_lines(raw))
 
 

@@ -29,20 +29,30 @@ def _lines(spark, *rows: dict):
                                  ", ".join(next(t for t in types.split(", ") if t.startswith(c)) for c in LINE_COLUMNS))
 
 
-def test_a_second_run_on_one_day_loads_what_landed_in_between(spark):
+MORNING = [_line(1, dt.datetime(2024, 1, 1, 5)), _line(2, dt.datetime(2024, 1, 2, 5))]
+#: The first of these lands on a day that has a later one already, the second on the latest day.
+EVENING = [_line(3, dt.datetime(2024, 1, 1, 19)), _line(4, dt.datetime(2024, 1, 2, 19)), _line(4, dt.datetime(2024, 1, 2, 19))]
+
+
+@pytest.mark.parametrize("given", ["everything", "only what is new"])
+def test_a_later_run_loads_what_has_landed_since_on_any_day(spark, given):
     folder = tempfile.mkdtemp(prefix="twice-")
     target, log = f"{folder}/lines", f"{folder}/commits"
-    morning = [_line(1, dt.datetime(2024, 1, 1, 5)), _line(2, dt.datetime(2024, 1, 2, 5))]
-    evening = [*morning, _line(3, dt.datetime(2024, 1, 2, 19))]
-    first = incremental.incremental_line_load(spark, _lines(spark, *morning), target, log)
+    first = incremental.incremental_line_load(spark, _lines(spark, *MORNING), target, log)
     assert {row.order_id for row in first.collect()} == {1, 2}
-    assert incremental.committed_units(spark, log) == {"2024-01-01"}
-    second = incremental.incremental_line_load(spark, _lines(spark, *evening), target, log)
-    assert {row.order_id for row in second.collect()} == {1, 2, 3}
-    next_day = _lines(spark, *evening, _line(4, dt.datetime(2024, 1, 3, 1)))
-    third = incremental.incremental_line_load(spark, next_day, target, log)
-    assert {row.order_id for row in third.collect()} == {1, 2, 3, 4}
-    assert incremental.committed_units(spark, log) == {"2024-01-01", "2024-01-02"}
+    later = _lines(spark, *([*MORNING, *EVENING] if given == "everything" else EVENING))
+    assert incremental.load_landed(spark, later, target, log) == 3
+    assert [row.order_id for row in incremental.current_lines(spark, target, log).orderBy("order_id").collect()] == [1, 2, 3, 4]
+    # Nothing is loaded twice, in whichever parts it comes.
+    for again in (MORNING, EVENING, [*MORNING, *EVENING], EVENING[:1]):
+        assert incremental.load_landed(spark, _lines(spark, *again), target, log) == 0
+    days = [(commit.day, commit.rows) for commit in incremental.commits_of(spark, log)]
+    assert sorted(days) == [("2024-01-01", 1), ("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-02", 2)]
+
+
+def test_loading_nothing_gives_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="nothing-")
+    assert incremental.incremental_line_load(spark, _lines(spark), f"{folder}/lines", f"{folder}/commits").count() == 0
 
 
 def test_zip_codes_are_padded_but_never_cut(spark):
