@@ -37,9 +37,10 @@ def time_slice(df: DataFrame, ts_col: str, start: str | None = None,
 
 def cast_columns(df: DataFrame, types: Mapping[str, str],
                  formats: Mapping[str, str] | None = None,
-                 rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Type raw text columns; a value that does not parse becomes NULL.
+                 rename: Mapping[str, str] | None = None, strict: bool = False) -> DataFrame:
+    """Type raw text columns; a value that does not fit becomes NULL, or with `strict` fails the job.
 
+    A decimal with more places than its type has doesn't fit, as it would be rounded.
     `formats` gives a datetime pattern for timestamp columns that are not ISO
     text. Unlisted columns pass through unchanged. Renaming happens last.
     """
@@ -57,6 +58,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, str],
             out[name] = F.try_to_timestamp(c, F.lit(formats[name])).cast(type_name)
         else:
             out[name] = c.try_cast(type_name)
+            if type_name.startswith("decimal"):
+                out[name] = F.when(out[name] == c.try_cast("decimal(38,18)"), out[name])
+        if strict:
+            error = F.concat(F.lit(f"{name}: '"), c, F.lit(f"' is no {type_name}"))
+            out[name] = F.when(c.isNull() | out[name].isNotNull(), out[name]).otherwise(F.raise_error(error).cast(type_name))
     df = df.withColumns(out)
     if rename:
         df = df.withColumnsRenamed(dict(rename))

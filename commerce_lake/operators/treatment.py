@@ -15,7 +15,7 @@ from commerce_lake.functions.lifecycle import status_rank
 from commerce_lake.functions.text import (
     collapse_whitespace, normalise_city, normalise_state, normalise_status, pad_zip)
 from commerce_lake.functions.time import epoch_micros, ntz
-from commerce_lake.operators.cleaning import winner_per_key
+from commerce_lake.operators.cleaning import CleaningRules, clean_table, winner_per_key
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "purchased_at", "approved_at",
                  "carrier_at", "delivered_at", "estimated_at", "ingested_at"]
@@ -124,13 +124,13 @@ def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
                     (dims[0] * dims[1] * dims[2]).alias("volume_cm3")))
 
 
+REVIEW_RULES = CleaningRules(text=("title", "message"), required=("review_id", "order_id"),
+                             keys=("review_id", "order_id"))
+
+
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """One row per (review_id, order_id), title and message white space normalised."""
-    df = reviews.select(*REVIEW_COLUMNS).withColumns({
-        "title": collapse_whitespace(F.col("title")),
-        "message": collapse_whitespace(F.col("message")),
-    })
-    return winner_per_key(df, ["review_id", "order_id"], [], pick="max").select(*REVIEW_COLUMNS)
+    return clean_table(reviews.select(*REVIEW_COLUMNS), REVIEW_RULES).select(*REVIEW_COLUMNS)
 
 
 def clean_geo_points(points: DataFrame) -> DataFrame:

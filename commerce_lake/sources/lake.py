@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from commerce_lake.operators.cleaning import cast_columns
+
 ZONES = ("landing", "staged", "clean", "delivery", "quarantine", "state")
 
 
@@ -38,43 +40,65 @@ class Lake:
 
 @dataclass(frozen=True)
 class CsvSpec:
-    """How one landed dataset is read from CSV."""
+    """How one landed dataset is read from CSV; with a `schema`, values are typed and must fit."""
 
     path: str
     columns: Sequence[str] | None = None
     sep: str = ","
     encoding: str = "UTF-8"
     multiline: bool = False
+    keep_empty: bool = False
+    schema: T.StructType | None = None
 
 
 def read_landing(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                 sep: str = ",", encoding: str = "UTF-8", multiline: bool = False) -> DataFrame:
+                 sep: str = ",", encoding: str = "UTF-8", multiline: bool = False,
+                 keep_empty: bool = False) -> DataFrame:
     """Scan raw CSV files; every column is text and an empty field is NULL.
 
+    With `keep_empty`, a quoted empty field is an empty text instead.
+
     Quotes are doubled inside quoted fields (RFC 4180). `columns`, when given,
     is the expected header: the files are read with that declared all-text
     schema and Spark checks the header against it. A malformed record fails the
-    read, also when a query needs none of the malformed columns. `multiline` makes each file unsplittable, so enable it only for
-    datasets whose text fields hold line breaks.
+    read, also when a query needs none of the malformed columns. `multiline` makes
+    each file unsplittable, so enable it only for datasets whose text fields hold
+    line breaks.
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
               .option("quote", '"').option("escape", '"').option("multiLine", multiline)
               .option("mode", "FAILFAST").option("columnPruning", False).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
+    if keep_empty:
+        # A marker that no field holds: only fields without any text are NULL then.
+        reader = reader.option("nullValue", "\u0000")
     if columns is not None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
 
 
+def read_csv(spark: SparkSession, spec: CsvSpec) -> DataFrame:
+    """One landed CSV dataset, typed if its schema is declared; then a value that doesn't fit fails the read."""
+    columns = spec.schema.names if spec.schema else spec.columns
+    text = read_landing(spark, spec.path, columns, spec.sep, spec.encoding, spec.multiline, spec.keep_empty)
+    if spec.schema is None:
+        return text
+    types = {field.name: field.dataType.simpleString() for field in spec.schema.fields
+             if field.dataType != T.StringType()}
+    return cast_columns(text, types, strict=True)
+
+
 def convert_to_parquet(spark: SparkSession, sources: Mapping[str, CsvSpec],
                        lake: Lake) -> dict[str, str]:
-    """Land every CSV dataset as a Parquet copy in the staged zone; a rerun replaces it."""
+    """Land every CSV dataset as a Parquet copy in the staged zone; a rerun replaces it.
+
+    Every record is parsed and every declared value is typed on the way, so bad ones fail here.
+    """
     out = {}
     for name, spec in sources.items():
         dest = lake.path("staged", name)
-        (read_landing(spark, spec.path, spec.columns, spec.sep, spec.encoding, spec.multiline)
-         .write.mode("overwrite").parquet(dest))
+        read_csv(spark, spec).write.mode("overwrite").parquet(dest)
         out[name] = dest
     return out
 

@@ -12,10 +12,11 @@ with built-in regular expressions, inside the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.operators.cleaning import winner_per_key
+from commerce_lake.session import checkpointed
 
 # The header line of every payment file.
 HEADER = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
@@ -47,6 +48,25 @@ def is_header(record: Column) -> Column:
     return stripped == F.lit(HEADER)
 
 
+def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of landed payment files as (file, row_no, record), one per line, numbered from 1 in each file.
+
+    Files lie below `path`, each by itself or in a folder `file=<name>`. Spark may read a large file in
+    several parts; their line counts tell where each part starts, so no task reads a whole file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file") if "file" in lines.columns else F.col("_metadata.file_name")
+    lines = checkpointed(lines.select(
+        name.cast("string").alias("file"), F.col("_metadata.file_path").alias("part_of"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("record")))
+    before = Window.partitionBy("part_of").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("part_of", "start").agg(F.min("line").alias("first"), F.count("*").alias("lines"))
+             .select("part_of", "start", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before")))
+    row_no = (F.col("line") - F.col("first") + F.col("before") + 1).cast("int")
+    return lines.join(parts, ["part_of", "start"]).select("file", row_no.alias("row_no"), "record")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Classify every record and parse the good ones.
 
