@@ -8,14 +8,16 @@ content. It is 1 for a name that only ever occurs with the entity and 0 for one
 that is independent of it. Names above a threshold are replaced as well.
 
 Any word can be a name, in any script; upper and lower case are the same name. A
-word in lower case is mostly everyday language, so it also has to be rare. A
-corpus of fewer than `RARE_TEXTS` texts cannot show that and keeps such words.
+capital at the start of a sentence says nothing, so a name has to show one elsewhere. A
+word in lower case is mostly everyday language, so it has to be rare and to stand next to
+the data. A corpus of fewer than `RARE_TEXTS` texts cannot show that and keeps such words.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_DISCLOSURE = 0.9
 #: A word is rare if at most one in this many texts has it.
 RARE_TEXTS = 1000
+NEAR_CHARS = 24
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -61,7 +64,7 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
         for first in range(0, len(parts) - 3, 4):
             four = parts[first:first + 4]
             end = start + sum(map(len, four)) + 3
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in four):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in four)):
                 yield start, end
             start = end + 1
 
@@ -119,6 +122,19 @@ def _names(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
                 yield start, end
 
 
+def _is_proper(text: str, start: int) -> bool:
+    """Whether the word at `start` is written like a name: not in lower case, though no sentence starts there."""
+    before = text[max(start - 4, 0):start].rstrip(" \t\"'([")
+    return text[start].isalpha() and not text[start].islower() and bool(before) and before[-1] not in ".!?\n\r"
+
+
+def _is_near(spans: list[Span], start: int, end: int) -> bool:
+    """Whether a word stands within `NEAR_CHARS` characters of personal data."""
+    at = bisect_left(spans, (start,))
+    after = at < len(spans) and spans[at][0] - end <= NEAR_CHARS
+    return after or at > 0 and start - spans[at - 1][2] <= NEAR_CHARS
+
+
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different entities and names of each text that holds personal data, and which names are not in lower case."""
     for batch in batches:
@@ -129,9 +145,14 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(key)
                 entities.append(list({f"{KINDS[kind]}:{text[start:end].lower()}" for start, kind, end in spans}))
                 found: dict[str, bool] = {}
+                near: set[str] = set()
                 for start, end in _names(text, spans):
                     name = text[start:end].casefold()
-                    found[name] = found.get(name, False) or (text[start].isalpha() and not text[start].islower())
+                    found[name] = found.get(name, False) or _is_proper(text, start)
+                    if _is_near(spans, start, end):
+                        near.add(name)
+                # Far from personal data, a word in lower case is no name.
+                found = {name: is_proper for name, is_proper in found.items() if is_proper or name in near}
                 names.append(list(found))
                 proper.append(list(found.values()))
         strings = pa.list_(pa.string())

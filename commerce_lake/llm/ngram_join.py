@@ -112,15 +112,32 @@ def _profiles(size: int, percent: int):
         for batch in batches:
             for part in words.text_slices(batch):
                 sets = _ngram_sets(part.column("text"), size)
-                keys, spare = block_keys(sets, percent)
+                _, spare = block_keys(sets, percent)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(sets.offsets)),
-                     pa.array(words.digests_of(sets).view(np.int64)),
-                     words.arrow_lists(keys), pa.array(spare[:, 0]), pa.array(spare[:, 1])],
-                    ["doc_id", "n_ngrams", "digest", "keys", "spare_even", "spare_odd"])
+                     pa.array(words.digests_of(sets).view(np.int64)), pa.array(spare[:, 0]), pa.array(spare[:, 1])],
+                    ["doc_id", "n_ngrams", "digest", "spare_even", "spare_odd"])
     return profile
 
 
+def _keys(size: int, percent: int):
+    """Block keys of the documents; of equal sets that a task meets, only the first one shows them."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            for part in words.text_slices(batch):
+                sets = _ngram_sets(part.column("text"), size)
+                digests, first = np.unique(words.digests_of(sets), return_index=True)
+                new = np.zeros(part.num_rows, bool)
+                new[first[[digest not in met for digest in digests.tolist()]]] = True
+                met.update(digests.tolist())
+                sizes = np.diff(sets.offsets)
+                sets = words.Words(sets.hashes[np.repeat(new, sizes)], np.concatenate([[0], np.cumsum(sizes[new])]))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").filter(pa.array(new)),
+                                                  words.arrow_lists(block_keys(sets, percent)[0])], ["doc_id", "keys"])
+    return keys
+
+
 def _same_key_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links each document to the first one with the same key."""
     for batch, first in first_of_key(batches, "key", "doc_id"):
@@ -196,19 +213,20 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     texts = documents.select("doc_id", "text")
     profiles = checkpointed(texts.mapInArrow(
-        _profiles(size, percent), "doc_id long, n_ngrams long, digest long, keys array<long>, "
-                                    "spare_even long, spare_odd long"))
+        _profiles(size, percent), "doc_id long, n_ngrams long, digest long, spare_even long, spare_odd long"))
     # Equal sets are represented by their smallest document from here on.
     unique = checkpointed(profiles.where("n_ngrams > 0").groupBy("digest")
                           .agg(F.min("doc_id").alias("doc_id"), F.max("n_ngrams").alias("n_ngrams"))
                           .where("doc_id is not null"))
-    sets = profiles.join(unique.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
+    # Keys take more room than anything else here, so they are made on the way to their only exchange.
+    # Equal sets of different tasks show the same keys, which makes them candidates of each other.
     odd = F.col("key").bitwiseAND(F.lit(1))
-    repeated = (sets.select("doc_id", F.explode("keys").alias("key"))
+    repeated = (texts.where("doc_id is not null").mapInArrow(_keys(size, percent), "doc_id long, keys array<long>")
+                .select("doc_id", F.explode("keys").alias("key"))
                 .withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1"))
     # What many documents share, like a common line, is left out as far as it can't decide.
     frequent_first = Window.partitionBy("doc_id", odd).orderBy(F.desc("uses"), "key")
-    spare = sets.groupBy("doc_id").agg(F.min("spare_even").alias("even"), F.min("spare_odd").alias("odd"))
+    spare = profiles.where("n_ngrams > 0").groupBy("doc_id").agg(F.min("spare_even").alias("even"), F.min("spare_odd").alias("odd"))
     keys = (repeated.withColumn("place", F.row_number().over(frequent_first)).join(spare, "doc_id")
             .where(F.col("place") > F.when(odd == 1, F.col("odd")).otherwise(F.col("even")))
             .select("doc_id", "key"))

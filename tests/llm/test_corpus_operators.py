@@ -276,3 +276,22 @@ def test_empty_tables_give_empty_results(spark, nothing, ranks):
                mixing.mixture(nothing, mixing.repeated_weights(nothing, [1])), vector_join.similar_vectors(vectors),
                chat_format.formatted_conversations(turns)]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_everyday_words_in_texts_with_personal_data_stay(spark):
+    # Made-up people and addresses; the words of other sentences are as rare as the names.
+    rng = random.Random(14)
+
+    def rare() -> str:
+        return "".join(rng.choices("abcdefghij", k=9))
+
+    texts = [f"{rare().capitalize()} {rare()} {rare()}. {rare().capitalize()} {rare()} {rare()} {rare()}! Today at any time ask Orsolya{i} at "
+             f"p{i}@mail.example.com, and ask her today at any time. {rare().capitalize()} {rare()} {rare()}." for i in range(50)]
+    cleaned = _cleaned(spark, [*texts, *(f"Today at any time, and ask her {i}" for i in range(2000))])
+    for i, text in enumerate(texts):
+        assert cleaned[i] == text.replace(f"Orsolya{i}", "[NAME]").replace(f"p{i}@mail.example.com", "[EMAIL]")
+
+
+def test_addresses_with_any_number_of_leading_zeros_are_found(spark):
+    assert _cleaned(spark, [f"at {'0' * 5000}1.1.1.1 or 0.0.0.0 or {'0' * 5000}999.1.1.1"]) == [
+        f"at [IP] or [IP] or {'0' * 5000}999.1.1.1"]
