@@ -13,11 +13,12 @@ so no text can pass for a mark and every conversation can be read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, BETWEEN, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+PIECE_CHARS = 4096
 
 #: First character, backslashes and rest of every control string.
 _CONTROL = r"(<|\[)(\\*)(\||/?s>|/?INST\])"
@@ -44,36 +45,30 @@ def formatted_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE)
     Returns (conv_id, formatted, loss_spans). `loss_spans` holds {start, length}
     in characters for each text of `trained_role`, without the marks around it.
     Other columns are ignored. A conversation is one string, so it has to fit
-    into a task.
+    into a task; the time it takes grows in proportion to its length.
     """
-    turn = F.struct("turn", escaped("role").alias("role"), escaped("text").alias("text"))
-    sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # Blocks start where the role changes; each gathers the texts up to the next start.
-    starts = sorted_turns.withColumn("starts", F.expr(
-        "filter(sequence(0, size(turns) - 1), i -> i = 0 or turns[i].role <> turns[i - 1].role)"))
-    blocks = starts.select("conv_id", F.expr("""
-        transform(starts, (start, i) -> named_struct(
-            'role', turns[start].role,
-            'texts', slice(turns.text, start + 1, coalesce(get(starts, i + 1), size(turns)) - start)))
-        """).alias("blocks"))
-    formatted = F.array_join(F.transform("blocks", lambda block: F.concat(
-        F.lit(START), block["role"], F.lit(BETWEEN), F.array_join(block["texts"], BETWEEN), F.lit(END))), "")
-    spans = F.expr(f"""
-        aggregate(
-            flatten(transform(blocks, block -> transform(block.texts, (text, i) -> named_struct(
-                'before', if(i = 0, {len(START + BETWEEN)} + length(block.role), {len(BETWEEN)}),
-                'length', length(text),
-                'after', if(i = size(block.texts) - 1, {len(END)}, 0),
-                'trained', block.role = '{trained_role}')))),
-            named_struct('end', 0, 'spans', cast(array() as array<struct<start: int, length: int>>)),
-            (so_far, text) -> named_struct(
-                'end', so_far.end + text.before + text.length + text.after,
-                'spans', if(text.trained,
-                            concat(so_far.spans, array(named_struct('start', so_far.end + text.before,
-                                                                    'length', text.length))),
-                            so_far.spans)),
-            so_far -> so_far.spans)""")
-    return blocks.select("conv_id", formatted.alias("formatted"), spans.alias("loss_spans"))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = turns.select("conv_id", "turn", escaped("role").alias("role"), escaped("text").alias("text"))
+    turns = (turns.withColumn("number", F.row_number().over(in_order))
+             .withColumn("opens", (F.col("number") == 1) | (F.col("role") != F.lag("role").over(in_order)))
+             .withColumn("marks", F.when(~F.col("opens"), len(BETWEEN))
+                         .otherwise(len(START + BETWEEN) + F.length("role") + F.when(F.col("number") > 1, len(END)).otherwise(0)))
+             .withColumn("block", F.count_if("opens").over(so_far))
+             .withColumn("end", F.sum(F.col("marks") + F.length("text")).over(so_far)))
+    # Each block gathers the adjacent turns of one role, and each conversation its blocks; all of it in one exchange.
+    told = F.sort_array(F.collect_list(F.struct("number", "text", "end")))
+    blocks = turns.groupBy("conv_id", "block").agg(F.first("role").alias("role"), told.alias("told"))
+    spans = F.transform("told", lambda turn: F.struct(
+        (turn["end"] - F.length(turn["text"])).cast("int").alias("start"), F.length(turn["text"]).alias("length")))
+    blocks = blocks.select(
+        "conv_id", "block",
+        F.concat(F.lit(START), "role", F.lit(BETWEEN), F.array_join("told.text", BETWEEN), F.lit(END)).alias("formatted"),
+        F.when(F.col("role") == trained_role, spans).otherwise(F.array()).alias("spans"))
+    conversations = blocks.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("block", "formatted", "spans"))).alias("blocks"))
+    return conversations.select("conv_id", F.array_join("blocks.formatted", "").alias("formatted"),
+                                F.flatten("blocks.spans").alias("loss_spans"))
 
 
 def read_back(formatted: str) -> Column:
@@ -87,9 +82,22 @@ def read_back(formatted: str) -> Column:
 
 
 def trained_text(formatted: str, loss_spans: str) -> Column:
-    """What lies under the loss mask, unescaped and with nothing between."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescaped(
-        F.substring(F.col(formatted), span["start"] + 1, span["length"]))), "")
+    """What lies under the loss mask, unescaped and with nothing between.
+
+    Finding a position means counting characters from the start of a string, so the
+    text is cut into pieces first, and each span is looked up in those that it touches.
+    """
+    def looked_up(pieces: Column) -> Column:
+        def text(span: Column) -> Column:
+            first = F.floor(span["start"] / PIECE_CHARS).cast("int")
+            last = F.floor((span["start"] + span["length"]) / PIECE_CHARS).cast("int")
+            touched = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return unescaped(F.substring(touched, span["start"] - first * PIECE_CHARS + 1, span["length"]))
+        return F.array_join(F.transform(loss_spans, text), "")
+
+    pieces = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    # As the element of an array, the pieces are made once and not for every span.
+    return F.transform(F.array(pieces), looked_up)[0]
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

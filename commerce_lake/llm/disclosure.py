@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_lake.llm.rows import unused_name
 from commerce_lake.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
@@ -291,22 +292,26 @@ def replaced(text: str, spans: list[tuple[int, str, int]]) -> str:
     return "".join([*pieces, text[last:]])
 
 
-def _sanitised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, revealing = batch.column("text").to_pylist(), batch.column("disclosing_names").to_pylist()
-        cleaned = [text and replaced(text, _labelled_spans(text, names)) for text, names in zip(texts, revealing)]
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(cleaned, pa.string())).drop_columns(["disclosing_names"])
+def _sanitised(revealing: str):
+    """Replaces personal data and the names in the column `revealing` in each text."""
+    def sanitised_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, found = batch.column("text").to_pylist(), batch.column(revealing).to_pylist()
+            cleaned = [text and replaced(text, _labelled_spans(text, names)) for text, names in zip(texts, found)]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(cleaned, pa.string())).drop_columns([revealing])
+    return sanitised_texts
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
     """The documents with personal data and revealing names replaced by labels.
 
-    All rows and columns stay; `n_chars` follows the text if there is one.
+    All rows and columns stay, whatever their names; `n_chars` follows the text if there is one.
     """
-    names = revealing_names(documents).select(F.col("key").alias("disclosing_key"), F.col("names").alias("disclosing_names"))
-    joined = documents.join(names, F.xxhash64(documents["text"]) == F.col("disclosing_key"), "left")
-    cleaned = joined.drop("disclosing_key").mapInArrow(_sanitised, documents.schema)
+    key, revealing = unused_name(documents, "disclosing_key"), unused_name(documents, "disclosing_names")
+    names = revealing_names(documents).select(F.col("key").alias(key), F.col("names").alias(revealing))
+    joined = documents.join(names, F.xxhash64(documents["text"]) == F.col(key), "left")
+    cleaned = joined.drop(key).mapInArrow(_sanitised(revealing), documents.schema)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else cleaned
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from commerce_lake.llm.rows import unused_name
+from commerce_lake.operators.ordering import ranked_running_sum
 from commerce_lake.session import checkpointed
 
 BINS = 1024
-FILL_ROUNDS = 4
 
 
 def n_words(text: Column | str) -> Column:
@@ -71,7 +72,7 @@ def mixed_documents(documents: DataFrame, weights: DataFrame, share: float = 1.5
     Returns one row per input row: doc_id, key (a hash of doc_id, text and source),
     size in words, source_size, target (words wanted from the source) and times. A
     source comes as near to its target as its documents fit: what is missing is
-    less than the smallest document left out in the last round. Texts without
+    less than the smallest document left out. Texts without
     words have size 0 and are read as often as the whole repetitions of their
     source. The same rows and seed give the same mixture.
     """
@@ -88,26 +89,27 @@ def mixed_documents(documents: DataFrame, weights: DataFrame, share: float = 1.5
         water_filled(sources, share * total, max_epochs)
         .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                     .otherwise(0)))
-    sized = sized.withColumn("extra", F.lit(False))
-    gap = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("gap")
-    gaps = sources.select("source_key", gap)
-    for _ in range(FILL_ROUNDS):
+    sized, filled = sized.withColumn("extra", F.lit(False)), None
+    while True:
+        held = checkpointed(sized.groupBy("source_key").agg(F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("held")))
+        before, filled = filled, held.agg(F.sum("held")).first()[0]
+        if filled == before:
+            break
+        gaps = sources.join(held, "source_key").select(
+            "source_key", (F.col("target") - F.col("epochs") * F.col("source_size") - F.col("held")).alias("gap"))
         taken = _fill(sized, gaps).withColumn("now", F.lit(True))
         sized = checkpointed(sized.join(taken, "row", "left")
                              .withColumn("extra", F.col("extra") | F.coalesce("now", F.lit(False))).drop("now"))
-        held = sized.groupBy("source_key").agg(F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("held"))
-        gaps = sources.join(held, "source_key").select(
-            "source_key", (F.col("target") - F.col("epochs") * F.col("source_size") - F.col("held")).alias("gap"))
     return sized.join(sources, "source_key").select(
         "doc_id", "key", "size", "source_size", "target",
         (F.col("epochs") + F.col("extra").cast("int")).cast("int").alias("times"))
 
 
 def repeated_weights(documents: DataFrame, weights: list[int]) -> DataFrame:
-    """Gives the sources, by code point with NULL last, the weights in turn."""
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    turn = (F.row_number().over(order) - 1) % len(weights)
-    return documents.select("source").distinct().select(
+    """Gives the sources, by code point with NULL last, the weights in turn; there may be any number of sources."""
+    sources = documents.select("source").distinct().withColumn("one", F.lit(1))
+    turn = (F.col("rank") - 1) % len(weights)
+    return ranked_running_sum(sources, [F.col("source").asc_nulls_last()], "one").select(
         "source", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")).alias("weight"))
 
 
@@ -115,16 +117,14 @@ def mixture(documents: DataFrame, weights: DataFrame, share: float = 1.5, max_ep
             seed: int = 0) -> DataFrame:
     """The documents of the mixture with all their columns, each as many times as it is read.
 
-    Rows with equal doc_id, text and source are read equally often, rounded up.
+    Columns stay, whatever their names. Rows with equal doc_id, text and source are
+    read equally often, rounded up.
     """
-    taken = (mixed_documents(documents, weights, share, max_epochs, seed).where("times > 0")
-             .select(F.col("key").alias("mixture_key"), F.col("times").alias("mixture_times"))
-             .groupBy("mixture_key").agg(F.sum("mixture_times").alias("mixture_times"), F.count("*").alias("mixture_rows")))
-    key = F.xxhash64(documents["doc_id"], documents["text"], documents["source"])
-    return (documents.join(taken, key == F.col("mixture_key"))
-            .withColumn("mixture_copy", F.explode(F.sequence(
-                F.lit(1), F.ceil(F.col("mixture_times") / F.col("mixture_rows")).cast("int"))))
-            .select(*documents.columns))
+    key, times, copy = (unused_name(documents, name) for name in ("mixture_key", "mixture_times", "mixture_copy"))
+    taken = (mixed_documents(documents, weights, share, max_epochs, seed).where("times > 0").groupBy("key")
+             .agg(F.ceil(F.sum("times") / F.count("*")).cast("int").alias("times")).toDF(key, times))
+    return (documents.join(taken, F.xxhash64(documents["doc_id"], documents["text"], documents["source"]) == F.col(key))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy))
 
 
 def mixed_by_source(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,11 @@ def _size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, n
     There are enough blocks that even its smallest sets leave hardly ever so many
     of them empty that no filled one is sure to agree.
     """
-    bounds = [1]
-    while bounds[-1] <= largest or len(bounds) < 3:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_GROWTH)))
+    # A class spans so much that no set links with one beyond the next class.
+    growth = max(CLASS_GROWTH, 100 / percent)
+    bounds = [1, 2]
+    while bounds[-2] <= largest:
+        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * growth)))
     lower, upper = np.array(bounds[:-1]), np.array(bounds[1:]) - 1
     differences = (100 - percent) * 2 * upper // (100 + percent)
     blocks, least = differences + 1.0, lower * percent / 100
@@ -77,7 +79,7 @@ def block_keys(sets: words.Words, percent: int) -> tuple[words.Words, np.ndarray
     frequent keys, by one order for all, they still have one in common.
     """
     sizes = np.diff(sets.offsets)
-    lower, differences, blocks = _size_classes(2 * int(sizes.max(initial=0)), percent)
+    lower, differences, blocks = _size_classes(int(sizes.max(initial=0)), percent)
     own = np.searchsorted(lower, sizes, "right") - 1
     up = np.flatnonzero((sizes > 0) & (100 * sizes >= percent * lower[own + 1]))
     rows = np.concatenate([np.flatnonzero(sizes), up])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.llm import words
+from commerce_lake.llm.rows import unused_name
 from commerce_lake.session import checkpointed
 
 MIN_WORDS = 50
@@ -124,34 +125,37 @@ def judged(documents: DataFrame) -> DataFrame:
         (~base_failed & own).alias("kept"))
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in words.text_slices(batch):
-            texts, shared = part.column("text"), part.column("shared_lines")
-            hashes, _ = line_hashes(texts)
-            cleaned = []
-            for row, text in enumerate(texts.to_pylist()):
-                if shared[row].is_valid:
-                    own = hashes.hashes[hashes.offsets[row]:hashes.offsets[row + 1]].view(np.int64)
-                    drop = iter(np.isin(own, shared[row].values.to_numpy()).tolist())
-                    text = "\n".join(line for line in text.split("\n")
-                                     if not words.has_word(line) or not next(drop))
-                cleaned.append(text)
-            at = part.schema.get_field_index("text")
-            yield part.set_column(at, "text", pa.array(cleaned, pa.string())).drop_columns(["shared_lines"])
+def _without_lines(dropped: str):
+    """Takes the lines whose hashes stand in the column `dropped` out of each text."""
+    def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.text_slices(batch):
+                texts, shared = part.column("text"), part.column(dropped)
+                hashes, _ = line_hashes(texts)
+                cleaned = []
+                for row, text in enumerate(texts.to_pylist()):
+                    if shared[row].is_valid:
+                        own = hashes.hashes[hashes.offsets[row]:hashes.offsets[row + 1]].view(np.int64)
+                        drop = iter(np.isin(own, shared[row].values.to_numpy()).tolist())
+                        text = "\n".join(line for line in text.split("\n")
+                                         if not words.has_word(line) or not next(drop))
+                    cleaned.append(text)
+                at = part.schema.get_field_index("text")
+                yield part.set_column(at, "text", pa.array(cleaned, pa.string())).drop_columns([dropped])
+    return without_lines
 
 
 def filtered(documents: DataFrame) -> DataFrame:
     """The documents that pass all quality rules, without the lines shared across their source.
 
-    All columns stay as they were, `n_chars` follows the text if there is one,
-    and repeated rows stay repeated. See `judged` for the rules.
+    All columns stay as they were, whatever their names, `n_chars` follows the text
+    if there is one, and repeated rows stay repeated. See `judged` for the rules.
     """
+    key, dropped = unused_name(documents, "verdict_key"), unused_name(documents, "shared_lines")
     verdicts = (judged(documents).where("kept").select("key", "shared_lines").dropDuplicates(["key"])
-                .withColumnsRenamed({"key": "verdict_key", "shared_lines": "verdict_lines"}))
-    kept = documents.join(verdicts, F.xxhash64(documents["doc_id"], documents["text"]) == F.col("verdict_key"))
-    kept = kept.select(*[documents[c] for c in documents.columns], F.col("verdict_lines").alias("shared_lines"))
-    cleaned = kept.mapInArrow(_without_lines, documents.schema)
+                .toDF(key, dropped))
+    kept = documents.join(verdicts, F.xxhash64(documents["doc_id"], documents["text"]) == F.col(key)).drop(key)
+    cleaned = kept.mapInArrow(_without_lines(dropped), documents.schema)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else cleaned
 
 

@@ -55,7 +55,7 @@ def _reachable(ids: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     return lowest
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 50), (1, 20)])
 def test_ngram_components_match_all_pairs(documents, texts, size, percent):
     sets = {}
     for doc_id, text, *_ in texts:
@@ -295,3 +295,30 @@ def test_everyday_words_in_texts_with_personal_data_stay(spark):
 def test_addresses_with_any_number_of_leading_zeros_are_found(spark):
     assert _cleaned(spark, [f"at {'0' * 5000}1.1.1.1 or 0.0.0.0 or {'0' * 5000}999.1.1.1"]) == [
         f"at [IP] or [IP] or {'0' * 5000}999.1.1.1"]
+
+
+def test_long_conversations_are_formatted_as_turns_follow(spark):
+    # Made-up turns with characters outside the basic plane, longer together than one piece of the text.
+    rng = random.Random(15)
+    said = [(turn, rng.choice(["user", "assistant"]), "".join(rng.choices("ab \U0001f600\u00e9\n", k=rng.choice([0, 9, 5000]))))
+            for turn in range(400)]
+    turns = spark.createDataFrame([(1, *turn) for turn in said], "conv_id long, turn int, role string, text string")
+    row = chat_format.formatted_conversations(turns).select(
+        "formatted", "loss_spans", chat_format.trained_text("formatted", "loss_spans").alias("trained")).first()
+    blocks = [(role, [text for _, _, text in block]) for role, block in itertools.groupby(said, key=lambda turn: turn[1])]
+    assert row.formatted == "".join(
+        f"<|im_start|>{role}<|im_sep|>{'<|im_sep|>'.join(texts)}<|im_end|>" for role, texts in blocks)
+    trained = [text for _, role, text in said if role == "assistant"]
+    assert [row.formatted[span.start:span.start + span.length] for span in row.loss_spans] == trained
+    assert row.trained == "".join(trained)
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    rng = random.Random(16)
+    names = ["shared_lines", "verdict_key", "disclosing_names", "disclosing_key", "mixture_key", "mixture_times", "mixture_copy"]
+    documents = spark.createDataFrame(
+        [(i, _sentence(rng, 60), "s", *[f"{name} {i}" for name in names]) for i in range(9)],
+        ", ".join(["doc_id long, text string, source string", *[f"{name} string" for name in names]]))
+    for changed in (quality_rules.filtered(documents), disclosure.sanitised(documents),
+                    mixing.mixture(documents, mixing.repeated_weights(documents, [1]), share=1.0)):
+        assert sorted(changed.collect()) == sorted(documents.collect())
