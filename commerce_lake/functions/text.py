@@ -20,22 +20,17 @@ COMBINING_MARKS = r"\p{M}+"
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map every precomposed Latin letter to its base letter.
+    """Map every precomposed letter, of any script, to its base letter.
 
     Built from the Unicode canonical decomposition rule: a character whose
     decomposition is a single base character followed only by combining marks
-    maps to that base character. Covers Latin-1 Supplement, Latin Extended-A/B
-    and Latin Extended Additional, which hold every accented Latin letter.
+    maps to that base character. Korean syllables stay whole, since they are made
+    of letters and not of marks.
     """
     src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            nfd = unicodedata.normalize("NFD", ch)
-            if len(nfd) < 2:
-                continue
-            base, marks = nfd[0], nfd[1:]
+    for ch in map(chr, range(0x00C0, 0x30000)):
+        if unicodedata.decomposition(ch)[:1] not in ("", "<"):
+            base, *marks = unicodedata.normalize("NFD", ch)
             if all(unicodedata.category(m).startswith("M") for m in marks):
                 src.append(ch)
                 dst.append(base)

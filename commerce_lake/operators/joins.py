@@ -39,7 +39,7 @@ def join_wide(items: DataFrame, orders: DataFrame, on: Sequence[str],
 
 
 def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                     merchants: DataFrame, buyers: DataFrame) -> DataFrame:
+                     merchants: DataFrame | None, buyers: DataFrame) -> DataFrame:
     """One row per cleaned line that has an order, with product, seller and buyer attributes.
 
     Buyer attributes depend only on the order, so buyers are joined to the
@@ -48,9 +48,10 @@ def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
     lookups happen at line grain. No side is forced to broadcast: buyers grow
     with orders, so Spark chooses by measured size, and adaptive execution
     splits a hot seller's partition if a shuffle join is picked and merchants
-    come without an aggregate of their own. Lookups are
-    unique per key, so a report that uses none of a lookup's columns does not
-    join it at all.
+    come without an aggregate of their own. Products and buyers are unique per key by
+    an aggregate, so a report that uses none of their columns does not join them at
+    all. Merchants are not; a report that needs none of their columns passes None,
+    and the result comes without `seller_state` and `seller_zip`.
     """
     people = buyers.select("customer_id", "buyer_uid", F.col("state").alias("buyer_state"),
                            F.col("zip_prefix").alias("buyer_zip"))
@@ -60,13 +61,13 @@ def join_order_items(lines: DataFrame, orders: DataFrame, products: DataFrame,
     lines = lines.select("order_id", "line_no", "product_id", "seller_id", "ship_limit_at",
                          "price", "freight")
     products = products.select("product_id", "category_en")
-    sellers = merchants.select("seller_id", F.col("state").alias("seller_state"),
-                               F.col("zip_prefix").alias("seller_zip"))
-    wide = join_wide(lines, orders, ["order_id"], [
-        (products, ["product_id"], ["category_en"]),
-        (sellers, ["seller_id"], ["seller_state", "seller_zip"]),
-    ])
-    return wide.withColumn("order_month", month_key(F.col("purchased_at"))).select(*WIDE_COLUMNS)
+    lookups = [(products, ["product_id"], ["category_en"])]
+    if merchants is not None:
+        sellers = merchants.select("seller_id", F.col("state").alias("seller_state"),
+                                   F.col("zip_prefix").alias("seller_zip"))
+        lookups.append((sellers, ["seller_id"], ["seller_state", "seller_zip"]))
+    wide = join_wide(lines, orders, ["order_id"], lookups).withColumn("order_month", month_key(F.col("purchased_at")))
+    return wide.select(*[name for name in WIDE_COLUMNS if name in wide.columns])
 
 
 def sold_lines(wide: DataFrame) -> DataFrame:

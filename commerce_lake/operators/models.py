@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # Number of buyer segments.
 SEGMENTS = 5
 SEED = 42
+# Means that differ by no more than this are the same; sums of doubles depend on their order.
+STILL = 1e-12
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
@@ -27,12 +29,13 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
 
     Means and population standard deviations are one global aggregate (a
     single row); a zero deviation leaves the feature centred only. Monetary
-    value can be negative (refund lines carry negative prices); it is floored
-    at zero inside the logarithm, which is undefined below -1.
+    value can be negative (refund lines carry negative prices), and so can recency
+    (orders dated after the reference day); both count as zero then, since the
+    logarithm is undefined below -1.
     """
     raw = rfm.select(
         "buyer_uid",
-        F.log1p(F.col("recency_days").cast("double")).alias("f1"),
+        F.log1p(F.greatest(F.col("recency_days").cast("double"), F.lit(0.0))).alias("f1"),
         F.log(F.col("frequency").cast("double")).alias("f2"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f3"))
     # The features feed the statistics and the standardisation; compute them once.
@@ -59,13 +62,14 @@ def _nearest(centres: list[tuple[float, float, float]]) -> F.Column:
     return best
 
 
-def buyer_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED, refine: int = 20) -> DataFrame:
-    """Five buyer segments by k-means on standardised RFM features.
+def buyer_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+    """`k` buyer segments by k-means on standardised RFM features.
 
-    Spark ML's k-means (k-means|| initialisation) finds the centres; a few
-    Lloyd steps then make the laws exact: every buyer sits with its nearest
-    centre and every centre is the mean of its members. Empty segments are
-    dropped and the others renumbered 0..n-1.
+    Spark ML's k-means (k-means|| initialisation) finds the centres. Further
+    steps then make the laws exact: every buyer sits with its nearest centre, every
+    centre is the mean of its members, and every segment has some. A segment that
+    runs empty starts again at a buyer who is far from its own centre. There are
+    fewer segments only where buyers have fewer than `k` different features.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -73,15 +77,7 @@ def buyer_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED, refine:
     z = rfm_features(rfm)
     vec = VectorAssembler(inputCols=["z1", "z2", "z3"], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
-    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    for _ in range(refine):
-        assigned = z.withColumn("segment", _nearest(centres))
-        means = (assigned.groupBy("segment").agg(F.avg("z1"), F.avg("z2"), F.avg("z3"))
-                 .orderBy("segment").collect())
-        new = [tuple(float(v) for v in r[1:]) for r in means]
-        if new == centres:
-            break
-        centres = new
+    centres = stable_centres(z, [tuple(float(x) for x in c) for c in model.clusterCenters()], k)
     assigned = z.withColumn("segment", _nearest(centres))
     rows = [(i, *c) for i, c in enumerate(centres)]
     table = assigned.sparkSession.createDataFrame(rows, "segment int, c1 double, c2 double, c3 double")
@@ -89,6 +85,27 @@ def buyer_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = SEED, refine:
             .select("buyer_uid", F.col("segment").cast("int"), "c1", "c2", "c3"))
 
 
+def stable_centres(z: DataFrame, centres: list[tuple[float, float, float]], k: int) -> list[tuple[float, float, float]]:
+    """Moves centres to the mean of the rows nearest to them until none moves and `k` have rows.
+
+    Each step lowers the summed squared distance, so it comes to an end. One row per
+    segment reaches the driver.
+    """
+    point = F.struct("z1", "z2", "z3")
+    while True:
+        away = F.element_at(F.array(*[sum((F.col(f"z{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centres]),
+                            F.col("segment") + 1)
+        held = (z.withColumn("segment", _nearest(centres)).withColumn("away", away).groupBy("segment")
+                .agg(F.avg("z1"), F.avg("z2"), F.avg("z3"), F.max("away").alias("away"), F.max_by(point, "away").alias("farthest"))
+                .orderBy("segment").collect())
+        means = [tuple(float(v) for v in row[1:4]) for row in held]
+        far = sorted((row for row in held if row["away"] > STILL), key=lambda row: -row["away"])
+        new = means + [tuple(row["farthest"]) for row in far[:k - len(means)]]
+        if len(new) == len(centres) and all(abs(a - b) <= STILL for c, d in zip(new, centres) for a, b in zip(c, d)):
+            return new
+        centres = new
+
+
 @dataclass
 class Evaluation:
     """Held-out quality of a fitted model, and where the model was saved."""

@@ -72,6 +72,11 @@ class Inputs:
     def sold(self) -> DataFrame:
         return joins.sold_lines(self.wide)
 
+    @cached_property
+    def sold_without_sellers(self) -> DataFrame:
+        """Sold lines without the attributes of their sellers, whose table is not read then."""
+        return joins.sold_lines(joins.join_order_items(self.lines, self.orders, self.products, None, self.buyers))
+
     @cached_property
     def extract(self) -> DataFrame:
         from commerce_lake.operators.delivery import delivery_extract

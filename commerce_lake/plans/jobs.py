@@ -124,20 +124,20 @@ def seller_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_gmv(spark: SparkSession, root: str) -> DataFrame:
-    return sales.monthly_gmv(Inputs(spark, root).sold)
+    return sales.monthly_gmv(Inputs(spark, root).sold_without_sellers)
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return sales.category_monthly_revenue(Inputs(spark, root).sold)
+    return sales.category_monthly_revenue(Inputs(spark, root).sold_without_sellers)
 
 
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return sales.freight_share_by_category(Inputs(spark, root).sold)
+    return sales.freight_share_by_category(Inputs(spark, root).sold_without_sellers)
 
 
 def freight_by_weight_band(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return sales.freight_by_weight_band(i.sold, i.products)
+    return sales.freight_by_weight_band(i.sold_without_sellers, i.products)
 
 
 def interstate_revenue_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -145,36 +145,36 @@ def interstate_revenue_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_rollup_state_category(spark: SparkSession, root: str) -> DataFrame:
-    return sales.revenue_rollup_state_category(Inputs(spark, root).sold)
+    return sales.revenue_rollup_state_category(Inputs(spark, root).sold_without_sellers)
 
 
 def seller_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
-    return sales.seller_revenue_pareto(sales.seller_sales(Inputs(spark, root).sold))
+    return sales.seller_revenue_pareto(sales.seller_sales(Inputs(spark, root).sold_without_sellers))
 
 
 def seller_activity_months(spark: SparkSession, root: str) -> DataFrame:
-    return sales.seller_activity_months(Inputs(spark, root).sold)
+    return sales.seller_activity_months(Inputs(spark, root).sold_without_sellers)
 
 
 def multi_seller_orders(spark: SparkSession, root: str) -> DataFrame:
-    return sales.multi_seller_orders(Inputs(spark, root).sold)
+    return sales.multi_seller_orders(Inputs(spark, root).sold_without_sellers)
 
 
 def top_sellers_per_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_sellers_per_month(Inputs(spark, root).sold)
+    return sales.top_sellers_per_month(Inputs(spark, root).sold_without_sellers)
 
 
 def top_categories_per_state(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_categories_per_state(Inputs(spark, root).sold)
+    return sales.top_categories_per_state(Inputs(spark, root).sold_without_sellers)
 
 
 def top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return sales.top_products_by_units(i.sold, i.products)
+    return sales.top_products_by_units(i.sold_without_sellers, i.products)
 
 
 def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return sales.rolling_7day_revenue(Inputs(spark, root).sold)
+    return sales.rolling_7day_revenue(Inputs(spark, root).sold_without_sellers)
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -252,12 +252,12 @@ def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reviews.category_review_scores(i.reviews, i.sold)
+    return reviews.category_review_scores(i.reviews, i.sold_without_sellers)
 
 
 def review_topics_by_category(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reviews.review_topics_by_category(i.reviews, i.sold)
+    return reviews.review_topics_by_category(i.reviews, i.sold_without_sellers)
 
 
 def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
@@ -272,19 +272,19 @@ def cancellation_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
 # Buyers.
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return buyers.repeat_buyers(Inputs(spark, root).sold)
+    return buyers.repeat_buyers(Inputs(spark, root).sold_without_sellers)
 
 
 def buyer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return buyers.buyer_rfm(Inputs(spark, root).sold)
+    return buyers.buyer_rfm(Inputs(spark, root).sold_without_sellers)
 
 
 def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return buyers.buyer_cohort_retention(Inputs(spark, root).sold)
+    return buyers.buyer_cohort_retention(Inputs(spark, root).sold_without_sellers)
 
 
 def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return buyers.repeat_purchase_gaps(Inputs(spark, root).sold)
+    return buyers.repeat_purchase_gaps(Inputs(spark, root).sold_without_sellers)
 
 
 def freight_per_km_by_route(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +371,7 @@ def treatment_ledger(spark: SparkSession, root: str) -> DataFrame:
 # Approximate reports.
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_buyers_by_month(Inputs(spark, root).sold)
+    return approx.approx_distinct_buyers_by_month(Inputs(spark, root).sold_without_sellers)
 
 
 def approx_delivery_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -379,12 +379,12 @@ def approx_delivery_quantiles_by_state(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_price_quantiles_by_category(Inputs(spark, root).sold)
+    return approx.approx_price_quantiles_by_category(Inputs(spark, root).sold_without_sellers)
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter sellers. Lines per seller are counted once; the total is their sum."""
-    counts = checkpointed(approx.seller_line_counts(Inputs(spark, root).sold))
+    counts = checkpointed(approx.seller_line_counts(Inputs(spark, root).sold_without_sellers))
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(approx.HEAVY_HITTER_SHARE * total))
 
@@ -393,12 +393,12 @@ def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each order's distinct products feed several steps, so they are computed once."""
-    items = checkpointed(baskets.order_products(Inputs(spark, root).sold))
+    items = checkpointed(baskets.order_products(Inputs(spark, root).sold_without_sellers))
     return baskets.pairs_from_items(items)
 
 
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
-    b = checkpointed(baskets.category_baskets(Inputs(spark, root).sold))
+    b = checkpointed(baskets.category_baskets(Inputs(spark, root).sold_without_sellers))
     return baskets.frequent_category_sets(b, b.count())
 
 
@@ -517,7 +517,7 @@ def incremental_line_load(spark: SparkSession, root: str) -> DataFrame:
 # Models.
 
 def buyer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
-    return models.buyer_segments(buyers.buyer_rfm(Inputs(spark, root).sold))
+    return models.buyer_segments(buyers.buyer_rfm(Inputs(spark, root).sold_without_sellers))
 
 
 def _model_folder(spark: SparkSession, name: str) -> str:
@@ -556,7 +556,7 @@ def city_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return recommend.product_recommendations(i.sold)
+    return recommend.product_recommendations(i.sold_without_sellers)
 
 
 def run_all_stages(spark: SparkSession, root: str) -> DataFrame:

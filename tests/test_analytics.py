@@ -115,6 +115,24 @@ def test_buyer_segments_obey_kmeans_laws(spark):
         assert all(abs(m - c) < 1e-6 for m, c in zip(mean, centres[s]))
 
 
+def test_every_segment_has_members_however_centres_start(spark):
+    # Made-up features: four groups of buyers, and centres of which all but one start far from everyone.
+    rows = [(f"b{i}", float(i % 4 * 10) + i / 1000, 0.0, float(i % 2)) for i in range(80)]
+    z = spark.createDataFrame(rows, "buyer_uid string, z1 double, z2 double, z3 double")
+    centres = models.stable_centres(z, [(0.0, 0.0, 0.0)] + [(1e6 + i, 0.0, 0.0) for i in range(4)], 5)
+    nearest = [min(range(5), key=lambda c: sum((a - b) ** 2 for a, b in zip(row[1:], centres[c]))) for row in rows]
+    assert len(centres) == 5 and set(nearest) == {0, 1, 2, 3, 4}
+    same = models.stable_centres(z.select("buyer_uid", *[(F.col(c) * 0).alias(c) for c in ("z1", "z2", "z3")]), centres, 5)
+    assert same == [(0.0, 0.0, 0.0)]
+
+
+def test_days_before_the_reference_day_count_as_none(spark):
+    rfm = spark.createDataFrame([("a", -3, 1, 5.0), ("b", 0, 1, -7.0), ("c", 9, 2, 0.0)],
+                                "buyer_uid string, recency_days int, frequency int, monetary double")
+    a, b, _ = sorted(models.rfm_features(rfm).collect())
+    assert a.z1 == b.z1 and None not in (*a, *b)
+
+
 def test_review_classifier_quality(spark):
     root = data_root("sf0.01")
     scored = jobs.review_positive_classifier(spark, root)

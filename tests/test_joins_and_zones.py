@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from commerce_lake.operators.joins import join_wide
+from commerce_lake.plans import jobs
 from commerce_lake.sources.lake import Lake, read_zone, write_delivery
 
 
@@ -74,3 +75,9 @@ def test_summaries_group_by_any_columns_and_sla_days(spark):
     sold = wide.withColumn("price", F.lit(10).cast("decimal(12,2)")).withColumn("freight", F.lit(1).cast("decimal(12,2)"))
     per_month = {r.order_month: (r.n_orders, r.revenue) for r in seller_sales(sold, by=("order_month",)).collect()}
     assert per_month == {202301: (2, 20), 202302: (1, 10)}
+
+
+def test_reports_without_seller_attributes_do_not_read_sellers(spark, sf001):
+    for report in (jobs.monthly_gmv, jobs.revenue_rollup_state_category):
+        assert "merchants" not in "".join(report(spark, sf001).inputFiles())
+    assert "merchants" in "".join(jobs.interstate_revenue_flows(spark, sf001).inputFiles())

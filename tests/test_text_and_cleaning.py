@@ -7,7 +7,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.text import collapse_whitespace, normalise_city, normalise_state, pad_zip
+from commerce_lake.functions.text import collapse_whitespace, normalise_city, normalise_state, pad_zip, strip_accents
 from commerce_lake.operators.cleaning import (
     CleaningRules, cast_columns, clean_table, deduplicate, handle_nulls, normalize_text, time_slice,
     winner_per_key)
@@ -161,3 +161,9 @@ def test_cast_columns_parses_wall_clock_times_in_any_session_zone(spark):
         assert out == [dt.datetime(2023, 3, 12, 2, 30), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_accents_of_all_scripts_are_removed(spark):
+    texts = ["йод", "άλφα", "São", "\u1e09", "\U0001109a", "한글", "が"]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(strip_accents(F.col("text"))).collect()
+    assert [row[0] for row in found] == ["иод", "αλφα", "Sao", "c", "\U00011099", "한글", "か"]
