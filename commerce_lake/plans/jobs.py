@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, ledger, models, orders, payments,
-                                     recommend, reviews, sales, treatment)
+                                     recommend, reviews, sales, seller_record, settlement, treatment)
 from commerce_lake.operators.joins import sold_lines
 from commerce_lake.sources import payments as landing_payments
 from commerce_lake.plans import incremental, publish, stages
@@ -186,6 +186,11 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return sales.seller_scorecard(sold_lines(wide), i.reviews, delivery.delivery_extract(wide))
 
 
+def seller_record_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return seller_record.seller_record_at_purchase(i.lines.join(i.orders, "order_id"), i.reviews)
+
+
 # Order lifecycle.
 
 def approval_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -339,6 +344,11 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_reconciliation(i.orders, i.lines, i.payments)
 
 
+def split_payments_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return _publish(spark, settlement.split_payments_by_seller(i.payments, i.lines), "delivery", "settlement")
+
+
 def orders_without_payment(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return payments.orders_without_payment(i.orders, i.payments)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from commerce_lake.operators import (baskets, buyers, delivery, joins, ledger, orders, payments, reviews, sales,
-                                     treatment)
+                                     seller_record, settlement, treatment)
 from commerce_lake.plans import jobs
 from commerce_lake.sources import payments as landing
 from comparison import assert_same, data_root
@@ -78,6 +78,8 @@ CASES = {
     "seller_cancellations": (jobs.seller_cancellations, orders.SELLER_CANCELLATIONS_SQL),
     "order_status_history": (jobs.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
     "parcels_in_transit": (jobs.parcels_in_transit, delivery.PARCELS_IN_TRANSIT_SQL),
+    "split_payments_by_seller": (jobs.split_payments_by_seller, settlement.SPLIT_PAYMENTS_BY_SELLER_SQL),
+    "seller_record_at_purchase": (jobs.seller_record_at_purchase, seller_record.SELLER_RECORD_AT_PURCHASE_SQL),
     "treatment_ledger": (jobs.treatment_ledger, ledger.TREATMENT_LEDGER_SQL),
     "review_topics_by_category": (jobs.review_topics_by_category, reviews.REVIEW_TOPICS_BY_CATEGORY_SQL),
 }
