@@ -23,7 +23,7 @@ from commerce_lake.operators import treatment
 from commerce_lake.operators.joins import join_order_items
 from commerce_lake.plans import incremental
 from commerce_lake.plans.inputs import Inputs
-from commerce_lake.plans.publish import PARTITION_COLUMN, in_months, replace_months
+from commerce_lake.plans.publish import FILE_COLUMN, PARTITION_COLUMN, in_months, replace_months
 from commerce_lake.session import checkpointed
 from commerce_lake.sources.catalog import ensure_table
 from commerce_lake.sources.commit_log import CommitLog
@@ -71,8 +71,12 @@ class RecurringRun:
             published.join(touched, "order_id", "left_semi").select(PARTITION_COLUMN)).distinct())
         months = [row[0] for row in changed.collect()]
         others = published.where(in_months(months)).join(touched, "order_id", "left_anti")
+        self.set_aside(others.union(joined), changed)
+
+    def set_aside(self, rows: DataFrame, changed: DataFrame) -> None:
+        """Writes the new content of the months in `changed` aside, for `finish` to put in place."""
         aside = uuid.uuid4().hex
-        others.union(joined).write.parquet(self.lake.path("state", f"{self.table}_aside/{aside}/rows"))
+        rows.write.parquet(self.lake.path("state", f"{self.table}_aside/{aside}/rows"))
         changed.write.parquet(self.lake.path("state", f"{self.table}_aside/{aside}/months"))
         self.prepared.add(aside)
 
@@ -83,7 +87,8 @@ class RecurringRun:
             if entry not in placed:
                 rows, changed = (self.spark.read.parquet(self.lake.path("state", f"{self.table}_aside/{entry[0]}/{part}"))
                                  for part in ("rows", "months"))
-                ensure_table(self.spark, self.table, self.lake.path("delivery", self.table), rows.schema, PARTITION_COLUMN)
+                ensure_table(self.spark, self.table, self.lake.path("delivery", self.table), rows.drop(FILE_COLUMN).schema,
+                             PARTITION_COLUMN)
                 replace_months(self.spark, rows, self.table, [row[0] for row in changed.collect()])
                 self.published.add(*entry)
 
