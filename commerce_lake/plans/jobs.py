@@ -8,13 +8,14 @@ result is what downstream readers will see.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.operators import (approx, baskets, buyers, delivery, fuzzy, ledger, models, orders, payments,
-                                     recommend, reviews, sales, seller_record, settlement, treatment)
+from commerce_lake.operators import (approx, baskets, buyers, delivery, forecast, fuzzy, ledger, models, orders,
+                                     payments, recommend, reviews, sales, seller_record, settlement, treatment)
 from commerce_lake.operators.joins import sold_lines
 from commerce_lake.sources import payments as landing_payments
 from commerce_lake.plans import incremental, publish, stages
@@ -555,6 +556,21 @@ def delivery_days_regression(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+# The first of the weeks to forecast.
+FORECAST_FROM = dt.date(2023, 11, 6)
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the weeks before the forecast, save the model and its errors, return the forecast."""
+    folder = _model_folder(spark, "category_demand_forecast")
+    i = Inputs(spark, root)
+    items = checkpointed(i.lines.join(i.orders, "order_id").join(i.products, "product_id", "left")
+                         .select("category_en", "purchased_at"))
+    expected, ev = forecast.demand_forecast(items, FORECAST_FROM, f"{folder}/model")
+    models.metrics_frame(spark, ev).write.mode("overwrite").parquet(f"{folder}/metrics")
+    return expected
+
+
 # Open-ended reports.
 
 def city_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
