@@ -57,11 +57,14 @@ def _held(rows: DataFrame, columns: list[str]) -> dict[str, tuple[int, int]]:
 
 
 def committed_rows(spark: SparkSession, target: str, commits: list[Commit], schema: StructType) -> DataFrame:
-    """The rows that some commits have loaded into `target`, with their landing day."""
+    """The rows that some commits have loaded into `target`, with their landing day.
+
+    The commits are few and small, so every task gets them, and no stored row is exchanged to find its commit.
+    """
     if not commits:
         return spark.createDataFrame([], StructType([*schema.fields, StructField("landing_day", StringType())]))
     listed = spark.createDataFrame([commit[:2] for commit in commits], "landing_day string, batch string")
-    return spark.read.parquet(target).join(listed, ["landing_day", "batch"], "left_semi").drop("batch")
+    return spark.read.parquet(target).join(F.broadcast(listed), ["landing_day", "batch"], "left_semi").drop("batch")
 
 
 def load_landed(spark: SparkSession, landed: DataFrame, target: str, log: str, landed_at: str = LANDING_COLUMN,

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_lake.operators import treatment
 from commerce_lake.operators.joins import join_order_items
@@ -31,6 +32,8 @@ from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.tables import SCHEMAS
 
 LOADED = ("shop_orders", "order_lines")
+#: Up to so many order ids are sent to every task; for more, the stored rows are exchanged by order.
+FEW_ORDERS = 1_000_000
 
 
 class RecurringRun:
@@ -62,6 +65,8 @@ class RecurringRun:
         snapshots, lines = (rows(name, [commit for commit in commits[name] if commit.batch not in published])
                             for name in LOADED)
         touched = checkpointed(snapshots.select("order_id").union(lines.select("order_id")).distinct())
+        if touched.count() <= FEW_ORDERS:
+            touched = F.broadcast(touched)
         snapshots, lines = (rows(name, commits[name]).join(touched, "order_id", "left_semi") for name in LOADED)
         joined = checkpointed(join_order_items(treatment.clean_order_lines(lines), treatment.clean_orders(snapshots),
                                                inputs.products, inputs.merchants, inputs.buyers))

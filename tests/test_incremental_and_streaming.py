@@ -115,24 +115,35 @@ def test_stream_hourly_and_daily_counts(spark):
 
 
 def test_compacted_table_keeps_content_and_takes_later_days(spark):
-    from commerce_lake.plans.merge import compact_keyed, merge_units
+    from commerce_lake.plans.merge import compact_keyed, merge_units, read_current
 
     raw = read_table(spark, data_root("sf0.001"), "shop_orders")
     folder = tempfile.mkdtemp(prefix="compact-")
     norm = treatment.normalise_orders(raw)
-    days = incremental.landing_days(raw)
+    days = sorted(row[0] for row in raw.select(F.to_date("ingested_at")).distinct().collect())
     half = days[len(days) // 2]
     early = norm.where(F.to_date("ingested_at") <= F.lit(half))
     late = norm.where(F.to_date("ingested_at") > F.lit(half))
-    merge_units(early, f"{folder}/t", incremental.ORDER_KEYS, treatment.snapshot_order(), "min",
+    merge_units(early, f"{folder}/t", ["order_id"], treatment.snapshot_order(), "min",
                 F.to_date("ingested_at"))
-    compact = compact_keyed(spark, f"{folder}/t", f"{folder}/c", incremental.ORDER_KEYS,
+    compact = compact_keyed(spark, f"{folder}/t", f"{folder}/c", ["order_id"],
                             treatment.snapshot_order(), "min")
     _same(compact, treatment.clean_orders(raw.where(F.to_date("ingested_at") <= F.lit(half))))
     assert spark.read.parquet(f"{folder}/c").select("load_unit").distinct().count() == 1
     # Later days, and a re-run of an early day, merge into the compacted table as before.
-    merge_units(late, f"{folder}/c", incremental.ORDER_KEYS, treatment.snapshot_order(), "min",
+    merge_units(late, f"{folder}/c", ["order_id"], treatment.snapshot_order(), "min",
                 F.to_date("ingested_at"))
-    merge_units(early.where(F.to_date("ingested_at") == F.lit(days[0])), f"{folder}/c", incremental.ORDER_KEYS,
+    merge_units(early.where(F.to_date("ingested_at") == F.lit(days[0])), f"{folder}/c", ["order_id"],
                 treatment.snapshot_order(), "min", F.to_date("ingested_at"))
-    _same(incremental.current_orders(spark, f"{folder}/c"), treatment.clean_orders(raw))
+    _same(read_current(spark, f"{folder}/c", ["order_id"], treatment.snapshot_order(), "min"), treatment.clean_orders(raw))
+
+
+def test_committed_rows_are_found_without_an_exchange(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="committed-")
+    landed = spark.range(50).select("id", F.expr("timestamp_ntz'2023-01-01 00:00:00'").alias("ingested_at"))
+    assert incremental.load_landed(spark, landed, f"{folder}/t", f"{folder}/log") == 50
+    rows = incremental.committed_rows(spark, f"{folder}/t", incremental.commits_of(spark, f"{folder}/log"), landed.schema)
+    assert rows.count() == 50
+    capsys.readouterr()
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
