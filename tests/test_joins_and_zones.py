@@ -8,6 +8,7 @@ import pytest
 
 from commerce_lake.operators.joins import join_wide
 from commerce_lake.plans import jobs
+from commerce_lake.plans.inputs import Inputs
 from commerce_lake.sources.lake import Lake, read_zone, write_delivery
 
 
@@ -81,3 +82,9 @@ def test_reports_without_seller_attributes_do_not_read_sellers(spark, sf001):
     for report in (jobs.monthly_gmv, jobs.revenue_rollup_state_category):
         assert "merchants" not in "".join(report(spark, sf001).inputFiles())
     assert "merchants" in "".join(jobs.interstate_revenue_flows(spark, sf001).inputFiles())
+
+
+def test_products_and_sellers_are_looked_up_before_lines_meet_orders(spark, sf001):
+    plan = Inputs(spark, sf001).wide._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) >= 4 and "Join Inner" in joins[0]

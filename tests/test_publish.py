@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.plans.publish import months_between, publish_table, refresh_month_range
 from commerce_lake.sources.catalog import register_table
+from commerce_lake.sources.lake import write_delivery
 
 
 def _rows(spark, month_rows):
@@ -59,3 +60,20 @@ def test_month_bounds_are_checked():
         months_between("2023-11-15 00:00:00", "2024-02-01 00:00:00")
     with pytest.raises(ValueError):
         months_between("2024-02-01 00:00:00", "2023-11-01 00:00:00")
+
+
+def test_rows_stored_by_month_are_published_without_an_exchange(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 8).select("id", F.expr("cast(if(id % 4 = 3, null, 202301 + id % 4) AS int)").alias("order_month"))
+    write_delivery(rows, f"{tmp_path}/stored", ("order_month",))
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    sc = spark.sparkContext
+    sc.setJobGroup(f"{tmp_path}", "copy of a stored table")
+    try:
+        write_delivery(stored, f"{tmp_path}/published", ("order_month",), gathered=True)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = sc.statusTracker().getJobIdsForGroup(f"{tmp_path}")
+    assert [len(sc.statusTracker().getJobInfo(job).stageIds) for job in jobs] == [1]
+    published = spark.read.parquet(f"{tmp_path}/published")
+    assert sorted(published.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert len(published.inputFiles()) <= len(stored.inputFiles())
