@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.plans.publish import PARTITION_COLUMN
+from commerce_lake.session import checkpointed
 from commerce_lake.sources.catalog import register_table
 from commerce_lake.sources.commit_log import CommitLog
 from commerce_lake.sources.lake import Lake, read_zone, write_delivery
+from commerce_lake.sources.lake import write_delivery as set_aside
 
 #: The stored tables and their zones.
 TABLES = {"buyers": "clean", "orders": "clean", "reviews": "clean", "order_items": "delivery"}
+#: Up to so many ids are sent to every task; for more, the stored rows are exchanged by id.
+FEW_IDS = 500_000
 
 
 def person_digest(buyer_uid: Column) -> Column:
@@ -29,9 +33,15 @@ def person_digest(buyer_uid: Column) -> Column:
     return F.sha2(buyer_uid, 256)
 
 
+def _listed(ids: DataFrame) -> DataFrame:
+    """The distinct ids, found once, so that no table is exchanged to look up its rows among a few ids."""
+    ids = checkpointed(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def _blanked(table: DataFrame, found: DataFrame, key: Column, columns: tuple[str, ...]) -> DataFrame:
     """`table` with `columns` NULL in rows whose `key` is in the one column of `found`, which has no repeats."""
-    marked = table.join(found.toDF("_found"), key == F.col("_found"), "left")
+    marked = table.join(found, key == F.col("_found"), "left")
     blank = {name: F.when(F.col("_found").isNull(), F.col(name)) for name in columns}
     return marked.select(*[blank[name].alias(name) if name in blank else name for name in table.columns])
 
@@ -43,19 +53,24 @@ def erased(tables: Mapping[str, DataFrame], people: DataFrame) -> dict[str, Data
     customer id, their order items also the buyer's id and zip prefix, and every review attached
     to one of their orders loses its title and message, on other orders too. No other row or value changes.
     """
-    people = people.select("person").distinct()
+    people = _listed(people.select(F.col("person").alias("_found")))
     buyers, orders, reviews, items = (tables[name] for name in TABLES)
-    theirs = person_digest(F.col("buyer_uid")) == F.col("person")
-    customers = buyers.join(people, theirs, "left_semi").select("customer_id").distinct()
-    written = reviews.join(orders.join(customers, "customer_id", "left_semi"), "order_id", "left_semi")
+    theirs = person_digest(F.col("buyer_uid")) == F.col("_found")
+    customers = _listed(buyers.join(people, theirs, "left_semi").select(F.col("customer_id").alias("_found")))
+    ordered = _listed(orders.join(customers, F.col("customer_id") == F.col("_found"), "left_semi").select("order_id"))
+    written = _listed(reviews.join(ordered, "order_id", "left_semi").select(F.col("review_id").alias("_found")))
     return {
         "buyers": buyers.join(people, theirs, "left_anti"),
         "orders": _blanked(orders, customers, F.col("customer_id"), ("customer_id",)),
-        "reviews": _blanked(reviews, written.select("review_id").distinct(), F.col("review_id"), ("title", "message")),
+        "reviews": _blanked(reviews, written, F.col("review_id"), ("title", "message")),
         "order_items": _blanked(items, people, person_digest(F.col("buyer_uid")), ("customer_id", "buyer_uid", "buyer_zip")),
     }
 
 
+def _partitions(name: str) -> tuple[str, ...]:
+    return (PARTITION_COLUMN,) if name == "order_items" else ()
+
+
 class BuyerTables:
     """The stored tables of one lake that hold data of buyers, and the list of people erased from them."""
 
@@ -72,11 +87,16 @@ class BuyerTables:
     def _aside(self, name: str) -> str:
         return self.lake.path("state", f"buyer_tables_aside/{name}")
 
-    def _replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def _replace(self, tables: Mapping[str, DataFrame], stored: bool = False) -> None:
+        """`stored` says that `tables` are the stored ones."""
         # Appending nobody makes the list if there is none yet.
         self.spark.createDataFrame([], "person string").write.mode("append").parquet(self.people)
-        for name, rows in erased(tables, self.spark.read.parquet(self.people)).items():
-            rows.write.mode("overwrite").parquet(self._aside(name))
+        people = self.spark.read.parquet(self.people).distinct()
+        n_people = people.count()
+        # Looking up few people leaves the rows of stored order items in their months.
+        gathered = stored and n_people <= FEW_IDS
+        for name, rows in (erased(tables, people) if n_people else tables).items():
+            set_aside(rows, self._aside(name), _partitions(name), gathered)
         self.prepared.add(uuid.uuid4().hex)
         self.finish()
 
@@ -87,7 +107,7 @@ class BuyerTables:
         if waiting:
             for name, zone in TABLES.items():
                 rows = self.spark.read.parquet(self._aside(name))
-                write_delivery(rows, self.lake.path(zone, name), (PARTITION_COLUMN,) if name == "order_items" else ())
+                write_delivery(rows, self.lake.path(zone, name), _partitions(name), True)
             register_table(self.spark, self.table, self.lake.path(TABLES["order_items"], "order_items"))
             for entry in waiting:
                 self.placed.add(*entry)
@@ -102,4 +122,4 @@ class BuyerTables:
         self.finish()
         requested = buyer_uids.select(person_digest(F.col("buyer_uid")).alias("person")).where("person IS NOT NULL")
         requested.distinct().write.mode("append").parquet(self.people)
-        self._replace(self.read())
+        self._replace(self.read(), stored=True)

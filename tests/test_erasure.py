@@ -6,8 +6,10 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from commerce_lake.plans import erasure
+from commerce_lake.sources.catalog import session_setting
 
 BUYERS = [("c1", "ann", "01"), ("c2", "ann", "02"), ("c3", "bob", "03")]
 ORDERS = [(1, "c1"), (2, "c2"), (3, "c3"), (4, None), (5, "c3")]
@@ -70,3 +72,25 @@ def test_people_stay_erased_after_stops_and_later_loads(spark, monkeypatch, stop
     tables.load(_landed(spark))
     assert _stored(tables) == _sorted(AFTER)
     assert spark.table(tables.table).where("buyer_uid = 'ann'").count() == 0
+
+
+def test_few_people_are_found_without_exchanging_the_stored_rows(spark, monkeypatch):
+    tables = _landed(spark)
+    people = spark.createDataFrame([("ann",), ("ann",)], "uid string").select(erasure.person_digest(F.col("uid")).alias("person"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    with session_setting(spark, threshold, "-1"):
+        few = erasure.erased(tables, people)
+        for rows in few.values():
+            assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(erasure, "FEW_IDS", 0)
+        many = erasure.erased(tables, people)
+        for result in (few, many):
+            assert _sorted({name: [tuple(row) for row in rows.collect()] for name, rows in result.items()}) == _sorted(AFTER)
+
+
+def test_many_people_are_erased_from_the_stored_tables(spark, monkeypatch):
+    monkeypatch.setattr(erasure, "FEW_IDS", 0)
+    tables = erasure.BuyerTables(spark, tempfile.mkdtemp(prefix="erasure-"), f"items_{uuid.uuid4().hex[:12]}")
+    tables.load(_landed(spark))
+    tables.erase(spark.createDataFrame([("ann",)], "buyer_uid string"))
+    assert _stored(tables) == _sorted(AFTER)
